@@ -11,13 +11,30 @@ from pyspark.sql.types import DataType, NumericType, StringType, StructType
 from panelforge import presets
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """A text value as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def recode(col: Column | str, mapping: Mapping[str, int], default: int | None = None) -> Column:
-    """Map category strings to integer codes by exact match; anything else gives ``default``."""
-    c = F.col(col) if isinstance(col, str) else col
+    """Map category strings to integer codes by exact match; anything else gives ``default``.
+
+    With a column name the lookup is built as one SQL expression, which keeps plan construction
+    cheap when many columns are derived at once.
+    """
+    if isinstance(col, str):
+        cases = " ".join(f"WHEN {sql_text(k)} THEN {int(v)}" for k, v in mapping.items())
+        other = "NULL" if default is None else str(int(default))
+        return F.expr(f"CAST(CASE {quote(col)} {cases} ELSE {other} END AS BIGINT)")
     pairs = []
     for key, value in mapping.items():
         pairs += [F.lit(key), F.lit(value).cast("bigint")]
-    lookup = F.try_element_at(F.create_map(*pairs), c)
+    lookup = F.try_element_at(F.create_map(*pairs), col)
     if default is None:
         return lookup
     return F.coalesce(lookup, F.lit(default).cast("bigint"))
@@ -56,7 +73,8 @@ def height_inches(col: Column | str) -> Column:
 
 def null_count(columns: Iterable[str]) -> Column:
     """Number of null cells among the columns of a row."""
-    return sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
+    terms = [f"(CASE WHEN {quote(c)} IS NULL THEN 1 ELSE 0 END)" for c in columns]
+    return F.expr(" + ".join(terms) if terms else "0")
 
 
 def zero_count(schema: StructType, columns: Iterable[str]) -> Column:
@@ -64,9 +82,9 @@ def zero_count(schema: StructType, columns: Iterable[str]) -> Column:
     types = {f.name: f.dataType for f in schema.fields}
     terms = []
     for c in columns:
-        zero = F.lit("0") if isinstance(types[c], StringType) else F.lit(0)
-        terms.append(F.coalesce((F.col(c) == zero).cast("int"), F.lit(0)))
-    return sum(terms, F.lit(0))
+        zero = "'0'" if isinstance(types[c], StringType) else "0"
+        terms.append(f"(CASE WHEN {quote(c)} = {zero} THEN 1 ELSE 0 END)")
+    return F.expr(" + ".join(terms) if terms else "0")
 
 
 def zero_of(data_type: DataType) -> Column:
@@ -80,11 +98,8 @@ def zero_of(data_type: DataType) -> Column:
 
 def weighted_score(weights: Mapping[str, float], prefix: str = "") -> Column:
     """Linear combination of columns. Zero weights are kept so that a null input gives a null score."""
-    total = None
-    for name, weight in weights.items():
-        term = F.col(f"{prefix}{name}") * F.lit(float(weight))
-        total = term if total is None else total + term
-    return total
+    terms = [f"{quote(prefix + name)} * CAST({float(weight)!r} AS DOUBLE)" for name, weight in weights.items()]
+    return F.expr(" + ".join(terms))
 
 
 def fantasy_score(prefix: str = "") -> Column:

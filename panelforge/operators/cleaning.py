@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType
 
-from panelforge.functions.columns import null_count, zero_count, zero_of
+from panelforge.functions.columns import null_count, quote, zero_count, zero_of
 
 
 def max_cells(n_columns: int, max_fraction: float) -> int:
@@ -29,8 +29,15 @@ def drop_zero_heavy_rows(df: DataFrame, cols: Sequence[str], max_fraction: float
 def fill_zero(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Replace nulls by 0 in number columns and by '0' in text columns."""
     fields = {f.name: f.dataType for f in df.schema.fields}
-    targets = cols if cols is not None else list(fields)
-    return df.withColumns({c: F.coalesce(F.col(c), zero_of(fields[c])) for c in targets})
+    targets = set(cols if cols is not None else fields)
+    exprs = []
+    for name, dtype in fields.items():
+        if name in targets:
+            zero = "'0'" if isinstance(dtype, StringType) else f"CAST(0 AS {dtype.simpleString()})"
+            exprs.append(f"coalesce({quote(name)}, {zero}) AS {quote(name)}")
+        else:
+            exprs.append(quote(name))
+    return df.selectExpr(*exprs)
 
 
 def fill_constant(df: DataFrame, value, cols: Sequence[str]) -> DataFrame:
@@ -57,13 +64,17 @@ def fill_mean(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return filled.drop(*[f"__mean_{c}" for c in cols])
 
 
+def _replace(df: DataFrame, exprs: dict[str, str]) -> DataFrame:
+    """Replace columns by SQL expressions in one projection, keeping column order."""
+    return df.selectExpr(*[f"{exprs[c]} AS {quote(c)}" if c in exprs else quote(c) for c in df.columns])
+
+
 def truncate_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Cast columns to BIGINT, dropping any fraction toward zero."""
-    return df.withColumns({c: F.col(c).cast("bigint") for c in cols})
+    return _replace(df, {c: f"CAST({quote(c)} AS BIGINT)" for c in cols})
 
 
 def per_unit_rates(df: DataFrame, cols: Sequence[str], denominator: str) -> DataFrame:
     """Divide columns by a denominator column as DOUBLE; a null or zero denominator gives null."""
-    return df.withColumns(
-        {c: F.try_divide(F.col(c).cast("double"), F.col(denominator).cast("double")) for c in cols}
-    )
+    d = quote(denominator)
+    return _replace(df, {c: f"try_divide(CAST({quote(c)} AS DOUBLE), CAST({d} AS DOUBLE))" for c in cols})

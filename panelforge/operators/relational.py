@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.operators.ordering import with_row_index
@@ -18,15 +18,20 @@ def natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, shared, "inner")
 
 
-def label_codes(df: DataFrame, col: str, code_col: str = "code") -> DataFrame:
+def label_codes(df: DataFrame, col: str, code_col: str = "code", large_vocabulary: bool = False) -> DataFrame:
     """Codes 0..k-1 for the distinct values of a column, in code-point order of the text.
 
-    The distinct values are found with a partial aggregation, then numbered with the distributed
-    row index, so no single task ever holds the whole vocabulary.
+    The distinct values are found with a partial aggregation. A modest vocabulary (team codes are
+    a fixed list) is then numbered by one ordered window over the distinct values; with
+    ``large_vocabulary`` the distributed row index numbers them instead, so no single task holds
+    the whole vocabulary.
     """
     values = df.select(col).distinct()
-    indexed = with_row_index(values, [F.col(col).asc_nulls_first()], index_col=code_col, start=0)
-    return indexed.select(col, code_col)
+    if large_vocabulary:
+        indexed = with_row_index(values, [F.col(col).asc_nulls_first()], index_col=code_col, start=0)
+        return indexed.select(col, code_col)
+    rank = F.row_number().over(Window.orderBy(F.col(col).asc_nulls_first())) - F.lit(1)
+    return values.select(col, rank.cast("bigint").alias(code_col))
 
 
 def encode_labels(df: DataFrame, col: str, codes: DataFrame, code_col: str = "code") -> DataFrame:

@@ -61,7 +61,11 @@ def labelled(panel_df: DataFrame) -> DataFrame:
 
 
 def salaries(spark: SparkSession, folder: str) -> DataFrame:
-    """The price list with an exact integer cost in tenths and a priced flag."""
+    """The price list with an exact integer cost in tenths and a priced flag.
+
+    Salaries carry one decimal, so ten times a salary is within a rounding error of a whole
+    number; rounding half away from zero recovers it exactly.
+    """
     s = raw(spark, folder, "salaries")
     return s.select(
         "Player",

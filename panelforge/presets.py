@@ -88,6 +88,7 @@ TARGET_COLUMNS = [f"target_{s}" for s in TARGET_STATS]
 SCORE_WEIGHTS = {
     "PTS": 1.0, "FG3": 0.0, "FG2": 0.0, "FT": 0.0, "TRB": 1.2, "AST": 1.5, "BLK": 3.0, "STL": 3.0, "TOV": -1.0,
 }
+NONZERO_SCORE_WEIGHTS = {k: v for k, v in SCORE_WEIGHTS.items() if v != 0.0}
 DEFENSE_WEIGHTS = {"BLK": 1.0, "STL": 1.0}
 
 # Default lineup rules: 5 per class, total cost 90.0-100.0 (in tenths), at most 2 per team.

@@ -10,14 +10,25 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Settings the jobs rely on: adaptive execution re-plans joins by measured size and splits skewed
-# partitions; a fixed session time zone keeps TIMESTAMP_NTZ handling stable.
+# partitions; a fixed session time zone keeps TIMESTAMP_NTZ handling stable. Constraint
+# propagation is off because the feed cleaning derives dozens of columns from one another and the
+# optimizer's constraint sets grow combinatorially with them (planning alone exhausts the heap).
+RUNTIME_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
 RECOMMENDED_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -34,6 +45,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "panel
     return spark
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply the runtime settings the jobs need to a session someone else built."""
+    for key, value in RUNTIME_CONF.items():
+        spark.conf.set(key, value)
+    ensure_checkpoint_dir(spark)
+    return spark
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder.
 
