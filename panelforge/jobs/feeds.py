@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from panelforge import presets
 from panelforge.functions.columns import height_inches, position_class, roster_status_code, valid_height
@@ -187,7 +188,7 @@ def _season_names(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def loose_name(names):
     """Light name normalisation: Unicode NFC, trailing '*' removed, edge space trimmed, inner
     space runs collapsed, case folded."""
