@@ -118,3 +118,15 @@ def test_least_squares_recovers_exact_fit(spark):
     model = forecast.fit_least_squares(df, ["x1", "x2", "x3"], ["y"])["y"]
     pred = df.select((F.col("y") - forecast.linear_prediction(model, ["x1", "x2", "x3"])).alias("e"))
     assert max(abs(r["e"]) for r in pred.collect()) < 1e-8
+
+
+def test_number_within_small_and_hot_groups(spark):
+    from panelforge.operators.windows import number_within
+
+    rows = [("hot", 1, float(i)) for i in range(40)] + [("a", 1, 2.0), ("a", 1, 1.0), ("b", 2, 5.0)]
+    df = spark.createDataFrame(rows, "Player string, Year long, v double")
+    order = [F.col("v").desc()]
+    for hot_rows in (10_000, 5):
+        out = {(r["Player"], r["v"]): r["seq"] for r in number_within(df, ["Player", "Year"], order, hot_rows=hot_rows).collect()}
+        assert out[("a", 2.0)] == 0 and out[("a", 1.0)] == 1 and out[("b", 5.0)] == 0
+        assert [out[("hot", float(i))] for i in range(39, -1, -1)] == list(range(40))
