@@ -30,11 +30,11 @@ def match_info_to_draft(info: DataFrame, draft: DataFrame) -> DataFrame:
 
 
 def build_player_dimension(info: DataFrame, draft: DataFrame) -> DataFrame:
-    """Nine-column player dimension keyed by display name (not unique: namesakes stay apart rows).
+    """Nine-column player dimension keyed by display name (not unique: namesakes stay separate rows).
 
-    Order of steps matters and follows the workload: join, keep repairable heights, code status,
-    take means over the kept rows, fill, drop rows still incomplete, drop rows with two or more
-    zero values, truncate toward zero.
+    The order of steps changes the result and is part of the definition: join, keep repairable
+    heights, code status, take means over the kept rows, fill, drop rows still incomplete, drop
+    rows with two or more zero values, truncate toward zero.
     """
     pairs = match_info_to_draft(
         info.select("display_first_last", "height", "weight", "season_exp", "rosterstatus", "from_year", "to_year"),
