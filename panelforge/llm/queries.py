@@ -17,6 +17,7 @@ from panelforge.llm.packing import pack, token_pieces
 from panelforge.llm.private_data import BASE, MORE, find_private_data, span_list
 from panelforge.llm.quality_rules import apply_quality_rules
 from panelforge.llm.section_tokens import section_token_counts
+from panelforge.llm.shingle_forest import near_duplicates
 from panelforge.llm.tables import read_table
 from panelforge.session import work_dir
 
@@ -67,3 +68,8 @@ def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(span_list(base), 256).alias("base_sha256"),
         span_list((*base, *(k.name for k in MORE))).alias("spans"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates of every document and how many documents it is linked to."""
+    return near_duplicates(read_table(spark, folder, "documents"))
