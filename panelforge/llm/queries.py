@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from panelforge.llm.huffman_ids import read_token_file, write_token_file
 from panelforge.llm.merge_transducer import decode_tokens, encode_texts
+from panelforge.llm.norm_buckets import top_products
 from panelforge.llm.packing import pack, token_pieces
+from panelforge.llm.passage_attention import fit_quality, held_out, score_quality
 from panelforge.llm.private_data import BASE, MORE, find_private_data, span_list
 from panelforge.llm.quality_rules import apply_quality_rules
 from panelforge.llm.section_tokens import section_token_counts
@@ -21,6 +23,8 @@ from panelforge.llm.shingle_forest import near_duplicates
 from panelforge.llm.tables import read_table
 from panelforge.session import work_dir
 
+GOOD_SCORE = 0.3
+
 
 def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -73,3 +77,17 @@ def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document and how many documents it is linked to."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def passage_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The learned quality of every document; documents from 0.3 on are predicted good."""
+    docs = read_table(spark, folder, "documents")
+    scored = score_quality(docs.select("doc_id", "text"), fit_quality(docs, read_table(spark, folder, "labels")))
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
+
+
+def nearest_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner product."""
+    return top_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
