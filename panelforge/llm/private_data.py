@@ -144,9 +144,12 @@ def replace_kind(text: Column, kind: Kind, by: Callable[[Column], Column]) -> Co
 
         return F.array_join(F.transform(gaps, piece), "")
 
-    matches, gaps = _cut(text, kind)
-    found = let(matches, lambda m: F.when(F.size(m) == 0, text).otherwise(let(gaps, lambda g: joined(m, g))))
-    return F.when(text.rlike(kind.hint), found).otherwise(text)
+    def replaced(whole: Column) -> Column:
+        matches, gaps = _cut(whole, kind)
+        found = let(matches, lambda m: F.when(F.size(m) == 0, whole).otherwise(let(gaps, lambda g: joined(m, g))))
+        return F.when(whole.rlike(kind.hint), found).otherwise(whole)
+
+    return let(text, replaced)
 
 
 def find_private_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -21,7 +21,6 @@ from panelforge.llm.tables import whole_text, written
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 SHOUTS = "!?"
-BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 #: Cutoffs of each rule from the laxest to the strictest; a document fails above the cutoff.
 CUTOFFS: dict[str, tuple[float, ...]] = {
@@ -78,27 +77,22 @@ def text_measures(text: Column) -> Column:
     return let(words(text), measure)
 
 
-def measured(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", stratum_column: str = "lang") -> DataFrame:
-    """id, stratum, the base counts, ``base_failed`` and the measure of each rule."""
-    stratum = F.col(stratum_column).cast("string") if stratum_column in docs.columns else F.lit(None).cast("string")
-    rows = docs.select(F.col(id_column).alias("id"), stratum.alias("stratum"), text_measures(whole_text(text_column)).alias("m"))
-    n = F.greatest(F.col("m.n_words"), F.lit(1))
-    dup_lines = F.col("m.lines.all") - F.col("m.lines.distinct")
-    return rows.select(
-        "id",
-        "stratum",
-        "m.n_words",
-        "m.word_chars",
-        "m.n_symbols",
-        dup_lines.alias("n_dup_lines"),
-        "m.n_repeat_words",
-        ((F.col("m.n_words") < 20) | (100 * F.col("m.n_repeat_words") > 30 * F.col("m.n_words"))).alias("base_failed"),
-        (F.col("m.n_symbols") / n).alias("symbols_per_word"),
-        (F.col("m.n_shouts") / n).alias("shouts_per_word"),
-        (F.col("m.n_repeat_words") / n).alias("repeated_word_share"),
-        (dup_lines / F.greatest(F.col("m.lines.all"), F.lit(1))).alias("duplicate_line_share"),
-        (F.col("m.n_echoes") / n).alias("echo_share"),
-    )
+def rule_columns(m: Column) -> dict[str, Column]:
+    """The base counts, the base verdict and the measure of each rule, from ``text_measures``."""
+    n, dup_lines = F.greatest(m["n_words"], F.lit(1)), m["lines"]["all"] - m["lines"]["distinct"]
+    return {
+        "n_words": m["n_words"],
+        "word_chars": m["word_chars"],
+        "n_symbols": m["n_symbols"],
+        "n_dup_lines": dup_lines,
+        "n_repeat_words": m["n_repeat_words"],
+        "base_failed": (m["n_words"] < 20) | (100 * m["n_repeat_words"] > 30 * m["n_words"]),
+        "symbols_per_word": m["n_symbols"] / n,
+        "shouts_per_word": m["n_shouts"] / n,
+        "repeated_word_share": m["n_repeat_words"] / n,
+        "duplicate_line_share": dup_lines / F.greatest(m["lines"]["all"], F.lit(1)),
+        "echo_share": m["n_echoes"] / n,
+    }
 
 
 def at_most(k: int, n: int, p: float) -> float:
@@ -139,36 +133,72 @@ def choose_cutoffs(
     return chosen
 
 
-def apply_quality_rules(
-    docs: DataFrame,
-    labels: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    stratum_column: str = "lang",
-    strata: Sequence[str] = STRATA,
-    cutoffs: Mapping[str, Sequence[float]] = CUTOFFS,
-    risk: float = 0.02,
-    error: float = 0.05,
+def fails_cutoffs(measures: Mapping[str, Column], stratum: Column, chosen: Mapping[str, Mapping[str, float]]) -> Column:
+    fails = F.lit(False)
+    for name, limits in chosen.items():
+        for rule, cutoff in limits.items():
+            fails = fails | ((stratum == name) & (measures[rule] > cutoff))
+    return fails
+
+
+def stratum_of(docs: DataFrame, column: str, strata: Sequence[str]) -> Column:
+    """The declared stratum of a document; all others, null included, are one."""
+    if column not in docs.columns:
+        return F.lit("other")
+    return F.when(F.col(column).isin(*strata), F.col(column)).otherwise("other")
+
+
+def good_documents(labels: DataFrame, id_column: str) -> DataFrame:
+    """Ids that are labelled good and never otherwise."""
+    return labels.groupBy(id_column).agg(F.min("quality").alias("quality")).filter("quality = 1").select(id_column)
+
+
+def fit_cutoffs(measured: DataFrame, cutoffs: Mapping[str, Sequence[float]] = CUTOFFS, risk: float = 0.02, error: float = 0.05) -> dict[str, dict[str, float]]:
+    """Cutoffs by stratum and rule, from the measures of good documents; one row a stratum is collected."""
+    above = {f"{rule}:{k}": F.count_if(F.col(rule) > c) for rule, grid in cutoffs.items() for k, c in enumerate(grid)}
+    counts = measured.groupBy("stratum").agg(F.count(F.lit(1)).alias("good"), *[c.alias(name) for name, c in above.items()])
+    found = {r["stratum"]: r.asDict() for r in counts.collect()}
+    rejected = {s: {rule: [r[f"{rule}:{k}"] for k in range(len(grid))] for rule, grid in cutoffs.items()} for s, r in found.items()}
+    return choose_cutoffs(rejected, {s: r["good"] for s, r in found.items()}, cutoffs, risk, error)
+
+
+def _measured(docs: DataFrame, id_column: str, text_column: str, stratum: Column) -> DataFrame:
+    rows = docs.select(F.col(id_column).alias("id"), stratum.alias("stratum"), text_measures(whole_text(text_column)).alias("m"))
+    return rows.select("id", "stratum", *[c.alias(name) for name, c in rule_columns(F.col("m")).items()])
+
+
+def judge_documents(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", stratum_column: str = "lang", strata: Sequence[str] = STRATA
 ) -> DataFrame:
     """One row per document: id, the base counts and measures, ``base_failed`` and ``kept``.
 
     ``labels`` holds the id and ``quality`` (1: good); documents with contradicting labels don't count
-    as good. Strata outside ``strata``, null included, are one stratum. Null and empty texts have no
-    word, so they fail the base rule. Without labels only the base rule rejects.
+    as good. Null and empty texts have no word, so they fail the base rule. Without labels only the
+    base rule rejects. Repeated rows are judged alike.
     """
-    stratum = F.when(F.col("stratum").isin(*strata), F.col("stratum")).otherwise("other")
-    rows = written(measured(docs, id_column, text_column, stratum_column).withColumn("stratum", stratum), "measures")
-    good = labels.groupBy(F.col(id_column).alias("id")).agg(F.min("quality").alias("quality")).filter("quality = 1")
-    above = {f"{rule}:{k}": F.count_if(F.col(rule) > c) for rule, grid in cutoffs.items() for k, c in enumerate(grid)}
-    # One row for each declared stratum.
-    counts = rows.join(good.select("id"), "id").groupBy("stratum").agg(
-        F.count(F.lit(1)).alias("good"), *[c.alias(name) for name, c in above.items()]
+    rows = written(_measured(docs, id_column, text_column, stratum_of(docs, stratum_column, strata)), "measures")
+    good = good_documents(labels, id_column).withColumnRenamed(id_column, "id")
+    chosen = fit_cutoffs(rows.join(good, "id", "left_semi"))
+    measures = {name: F.col(name) for name in rows.columns}
+    return rows.select(
+        F.col("id").alias(id_column), *rows.columns[2:], (~F.col("base_failed") & ~fails_cutoffs(measures, F.col("stratum"), chosen)).alias("kept")
     )
-    found = {r["stratum"]: r.asDict() for r in counts.collect()}
-    rejected = {s: {rule: [r[f"{rule}:{k}"] for k in range(len(grid))] for rule, grid in cutoffs.items()} for s, r in found.items()}
-    chosen = choose_cutoffs(rejected, {s: r["good"] for s, r in found.items()}, cutoffs, risk, error)
-    fails = F.lit(False)
-    for name, limits in chosen.items():
-        for rule, cutoff in limits.items():
-            fails = fails | ((F.col("stratum") == name) & (F.col(rule) > cutoff))
-    return rows.withColumn("kept", ~F.col("base_failed") & ~fails).drop("stratum").withColumnRenamed("id", id_column)
+
+
+def keep_good_documents(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", stratum_column: str = "lang", strata: Sequence[str] = STRATA
+) -> DataFrame:
+    """The documents that ``judge_documents`` keeps, with all their columns.
+
+    Cutoffs are learned in a first pass over the labelled documents alone, so texts needn't be shuffled
+    to meet their verdicts.
+    """
+    stratum = stratum_of(docs, stratum_column, strata)
+    labelled = docs.join(good_documents(labels, id_column), id_column, "left_semi")
+    chosen = fit_cutoffs(written(_measured(labelled, id_column, text_column, stratum), "measures"))
+
+    def passes(m: Column) -> Column:
+        measures = rule_columns(m)
+        return ~measures["base_failed"] & ~fails_cutoffs(measures, stratum, chosen)
+
+    return docs.filter(let(text_measures(whole_text(text_column)), passes))

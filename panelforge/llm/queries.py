@@ -15,9 +15,10 @@ from panelforge.llm.huffman_ids import read_token_file, write_token_file
 from panelforge.llm.merge_transducer import decode_tokens, encode_texts
 from panelforge.llm.norm_buckets import top_products
 from panelforge.llm.packing import pack, token_pieces
+from panelforge.llm.page_text import extract_main_text, fit_page_model
 from panelforge.llm.passage_attention import fit_quality, held_out, score_quality
 from panelforge.llm.private_data import BASE, MORE, find_private_data, span_list
-from panelforge.llm.quality_rules import apply_quality_rules
+from panelforge.llm.quality_rules import judge_documents
 from panelforge.llm.section_tokens import section_token_counts
 from panelforge.llm.shingle_forest import near_duplicates
 from panelforge.llm.tables import read_table
@@ -59,7 +60,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_controlled_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of every document, and whether it passes the base rule and the learned cutoffs."""
-    return apply_quality_rules(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
 
 
 def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +92,9 @@ def passage_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest inner product."""
     return top_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, fit_page_model(pages)).withColumn("n_chars", F.length("text").cast("long"))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.llm.components import connected_components
@@ -81,27 +81,18 @@ def least_linked(found: np.ndarray) -> np.ndarray:
         label = new
 
 
-def near_duplicates(
-    docs: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    size: int = 5,
-    threshold: float = 0.8,
-    recall: float = 0.999,
-    trees: int = TREES,
-    depth: int = DEPTH,
-) -> DataFrame:
-    """One row per document: id, class_id, class_size and n_links.
+def _row_key(id_column: str, text_column: str) -> Column:
+    return F.xxhash64(F.col(id_column), whole_text(text_column))
 
-    Documents are linked when the sets of their runs of ``size`` words (as written, split at white
-    space) have a Jaccard similarity of at least ``threshold``. ``n_links`` counts the documents linked
-    to it, copies included; a class is what links connect, named by its least id. Texts of fewer
-    words have one run of all their words. Null texts and texts without a word are alone. Repeated rows
-    are copies of each other.
-    """
+
+def linked_texts(
+    docs: DataFrame, id_column: str, text_column: str, size: int, threshold: float, recall: float, trees: int, depth: int
+) -> DataFrame:
+    """One row per document: id, row_key, set_id (null without a word), root (what names its class) and
+    n_links."""
     spark = docs.sparkSession
     length = prefix_length(trees, depth, threshold, recall)
-    rows = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text")).withColumn("row_key", F.xxhash64("id", "text"))
+    rows = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text")).withColumn("row_key", _row_key("id", "text"))
     id_type = rows.schema["id"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,12 +181,55 @@ def near_duplicates(
         .join(classes.withColumnRenamed("node", "set_id"), "set_id", "left")
         .select("set_id", F.coalesce("root", "set_id").alias("root"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     )
-    placed = described.select("id", "row_key", "set_id").join(known, "set_id", "left")
+    return described.select("id", "row_key", "set_id").join(known, "set_id", "left")
+
+
+def near_duplicates(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    size: int = 5,
+    threshold: float = 0.8,
+    recall: float = 0.999,
+    trees: int = TREES,
+    depth: int = DEPTH,
+) -> DataFrame:
+    """One row per document: id, class_id, class_size and n_links.
+
+    Documents are linked when the sets of their runs of ``size`` words (as written, split at white
+    space) have a Jaccard similarity of at least ``threshold``. ``n_links`` counts the documents linked
+    to it, copies included; a class is what links connect, named by its least id. Texts of fewer
+    words have one run of all their words. Null texts and texts without a word are alone. Repeated rows
+    are copies of each other.
+    """
+    placed = linked_texts(docs, id_column, text_column, size, threshold, recall, trees, depth)
     names = placed.filter("set_id is not null").groupBy("root").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    alone = F.col("set_id").isNull()
     return placed.join(names, "root", "left").select(
         F.col("id").alias(id_column),
-        F.when(alone, F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.when(F.col("set_id").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
     )
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    size: int = 5,
+    threshold: float = 0.8,
+    recall: float = 0.999,
+    trees: int = TREES,
+    depth: int = DEPTH,
+) -> DataFrame:
+    """The document with the least id of each class of near-duplicates, with all its columns.
+
+    Texts without a word stay; repeated rows of one id and text leave one.
+    """
+    placed = linked_texts(docs, id_column, text_column, size, threshold, recall, trees, depth)
+    least = placed.filter("set_id is not null").groupBy("root").agg(F.min(F.struct("id", "row_key"))["row_key"].alias("row_key"))
+    keys = least.select("row_key").union(placed.filter("set_id is null").select("row_key")).distinct()
+    # The join leaves equal keys together, so dropping repeats needs no shuffle of its own.
+    keyed = docs.withColumn("__row_key", _row_key(id_column, text_column))
+    kept = keyed.join(keys.withColumnRenamed("row_key", "__row_key"), "__row_key").dropDuplicates(["__row_key"])
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
