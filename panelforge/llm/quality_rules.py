@@ -52,7 +52,8 @@ def repeated_words(tokens: Column) -> Column:
         )
 
     def windows(hashes: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(hashes) - (WINDOW - 1)), lambda k: F.xxhash64(F.slice(hashes, k, WINDOW)))
+        starts = F.sequence(F.lit(0), F.size(hashes) - WINDOW)
+        return F.transform(starts, lambda k: F.xxhash64(*[F.get(hashes, k + j) for j in range(WINDOW)]))
 
     hashes = F.transform(tokens, lambda w: F.xxhash64(w))
     return F.when(F.size(tokens) < WINDOW, 0).otherwise(let(hashes, lambda h: let(windows(h), covered))).cast("long")
