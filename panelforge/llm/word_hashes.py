@@ -35,6 +35,13 @@ def _both_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _known["up"][:n], _known["down"][:n]
 
 
+def hash_stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of stretches of bytes; equal bytes have equal hashes wherever they stand."""
+    up, down = _both_powers(len(data) + 1)
+    total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1])])
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
 @dataclass
 class Words:
     data: np.ndarray  # bytes of all texts, each followed by a space
@@ -51,9 +58,7 @@ def hash_words(texts: pa.Array) -> Words:
     space = SPACES[data]
     turns = np.flatnonzero(np.diff(space, prepend=True, append=True))
     starts, ends = turns[::2], turns[1::2]
-    up, down = _both_powers(len(data) + 1)
-    total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1])])
-    return Words(data, text_at, np.searchsorted(starts, text_at), mix((total[ends] - total[starts]) * down[starts]))
+    return Words(data, text_at, np.searchsorted(starts, text_at), hash_stretches(data, starts, ends))
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

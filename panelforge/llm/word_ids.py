@@ -15,83 +15,96 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from panelforge.llm.word_hashes import SPACES, hash_stretches
+
 LED_WORD = re.compile(r"(?= \S)")
-MEMO_WORDS = 1_000_000
-MEMO_CHARS = 24_000_000
+MEMO_WORDS = 1_500_000
+JOINED = 1000
+HEAD = np.uint64(0x5851F42D4C957F2D)
+#: First bytes of UTF-8 characters that may be white space, besides ASCII.
+SPACE_LEADS = np.array([0xC2, 0xE1, 0xE2, 0xE3])
 
 #: Turns pieces of text into their ids, joined, and the number of ids of each.
 EncodePieces = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
 class WordIds:
-    """Encodes slices of texts by ``encode_pieces``, remembering pieces up to a fixed memory."""
+    """Encodes slices of texts by ``encode_pieces``, remembering up to ``MEMO_WORDS`` pieces.
+
+    The memo knows pieces by 64-bit hashes, so it takes some 25 bytes a piece.
+    """
 
     def __init__(self, encode_pieces: EncodePieces):
         self.encode_pieces = encode_pieces
         self._forget()
 
     def _forget(self) -> None:
-        self.led: dict[str, int] = {}  # piece without its leading space -> its number
-        self.heads: dict[str, int] = {}  # first piece of a text -> its number
-        self.ids = np.empty(1 << 16, dtype=np.uint32)
-        self.first, self.count = np.empty(1 << 14, dtype=np.int64), np.empty(1 << 14, dtype=np.int64)
-        self.n_ids = self.n_pieces = self.n_chars = 0
-
-    def _numbers(self, memo: dict[str, int], pieces: list[str], lead: str) -> np.ndarray:
-        """The memo numbers of distinct pieces; new ones are encoded together."""
-        new = [p for p in pieces if p not in memo]
-        if new:
-            ids, counts = self.encode_pieces([lead + p for p in new])
-            while self.n_ids + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-            while self.n_pieces + len(new) > len(self.first):
-                self.first = np.concatenate([self.first, np.empty_like(self.first)])
-                self.count = np.concatenate([self.count, np.empty_like(self.count)])
-            memo.update(zip(new, range(self.n_pieces, self.n_pieces + len(new)), strict=True))
-            at = slice(self.n_pieces, self.n_pieces + len(new))
-            self.ids[self.n_ids : self.n_ids + len(ids)] = ids
-            self.first[at] = self.n_ids + np.cumsum(counts) - counts
-            self.count[at] = counts
-            self.n_ids, self.n_pieces = self.n_ids + len(ids), self.n_pieces + len(new)
-            self.n_chars += sum(map(len, new))
-        return np.fromiter(map(memo.__getitem__, pieces), dtype=np.int64, count=len(pieces))
+        self.keys, self.numbers = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int32)
+        self.first, self.count, self.ids = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int32), np.empty(0, dtype=np.uint32)
+
+    def _numbers(self, words: pa.Array, hashes: np.ndarray, lead: str) -> np.ndarray:
+        """The memo's numbers of distinct words; new ones are encoded together."""
+        at = np.searchsorted(self.keys, hashes)
+        known = np.append(self.keys, np.uint64(0))[at] == hashes
+        known[at == len(self.keys)] = False
+        new = np.flatnonzero(~known)
+        if len(new):
+            ids, counts = self.encode_pieces([lead + w for w in words.take(pa.array(new)).to_pylist()])
+            order = np.argsort(hashes[new])
+            self.keys = np.insert(self.keys, at[new[order]], hashes[new[order]])
+            self.numbers = np.insert(self.numbers, at[new[order]], len(self.first) + order)
+            self.first = np.append(self.first, len(self.ids) + np.cumsum(counts) - counts)
+            self.count, self.ids = np.append(self.count, counts.astype(np.int32)), np.append(self.ids, ids.astype(np.uint32))
+            at = np.searchsorted(self.keys, hashes)
+        return self.numbers[at]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, joined, and the place where each text starts, with the end."""
         if not len(texts):
             return np.empty(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
-        if self.n_pieces > MEMO_WORDS or self.n_chars > MEMO_CHARS:
+        if len(self.keys) > MEMO_WORDS or len(self.ids) > 8 * MEMO_WORDS:
             self._forget()
         parts = pc.split_pattern(texts, " ")
-        at = np.asarray(parts.offsets).astype(np.int64)
-        coded = parts.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        numbers = np.asarray(coded.indices)
-        heads = at[:-1] - at[0]
-        led = np.ones(len(numbers), dtype=bool)
-        led[heads] = False
-        used = np.bincount(numbers[led], minlength=len(words)) > 0
-        if any(u and (not w or w[0].isspace()) for w, u in zip(words, used, strict=True)):
-            # Runs of white space: cut only before " x".
-            cut = [[p[k > 0 :] for k, p in enumerate(LED_WORD.split(t))] for t in texts.to_pylist()]
-            flat = pa.array([p for pieces in cut for p in pieces], type=pa.large_string())
-            at = np.cumsum([0, *map(len, cut)])
-            coded = flat.dictionary_encode()
-            words, numbers, heads = coded.dictionary.to_pylist(), np.asarray(coded.indices), at[:-1]
-            led = np.ones(len(numbers), dtype=bool)
-            led[heads] = False
-            used = np.bincount(numbers[led], minlength=len(words)) > 0
-        of_word = np.zeros(len(words), dtype=np.int64)
-        of_word[used] = self._numbers(self.led, [w for w, u in zip(words, used, strict=True) if u], " ")
-        pieces = of_word[numbers]
-        first_words, back = np.unique(numbers[heads], return_inverse=True)
-        pieces[heads] = self._numbers(self.heads, [words[k] for k in first_words], "")[back]
+        cut = self._pieces(parts.flatten(), np.asarray(parts.offsets).astype(np.int64))
+        if cut is None:  # runs of white space: cut only before " x"
+            pieces = [[p[k > 0 :] for k, p in enumerate(LED_WORD.split(t))] for t in texts.to_pylist()]
+            cut = self._pieces(pa.array([p for text in pieces for p in text]), np.cumsum([0, *map(len, pieces)]), even=True)
+        pieces, at = cut
         counts = self.count[pieces]
-        ends = np.cumsum(counts)
+        ends = np.cumsum(counts, dtype=np.int64)
         take = np.repeat((self.first[pieces] - ends + counts).astype(np.int32), counts)
         take += np.arange(len(take), dtype=np.int32)
-        ends = np.concatenate([[0], ends])
-        return self.ids[take], ends[at - at[0]]
+        return self.ids[take], np.concatenate([[0], ends])[at]
+
+    def _pieces(self, flat: pa.Array, at: np.ndarray, even: bool = False) -> tuple[np.ndarray, np.ndarray] | None:
+        """The memo's number of each word; None if a word but the first of a text is empty or starts
+        with white space."""
+        at = at - at[0]
+        coded = flat.dictionary_encode()
+        words, numbers = coded.dictionary, np.asarray(coded.indices)
+        _, offsets, data = words.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int32)[: len(words) + 1].astype(np.int64)
+        data = np.frombuffer(data, dtype=np.uint8)[: offsets[-1]] if data else np.empty(0, dtype=np.uint8)
+        led = np.ones(len(numbers), dtype=bool)
+        led[at[:-1]] = False
+        used = np.zeros(len(words), dtype=bool)
+        used[numbers[led]] = True
+        if not even:
+            first = np.append(data, np.uint8(0x20))[offsets[:-1]]
+            first[np.diff(offsets) == 0] = 0x20
+            if (used & SPACES[first]).any():
+                return None
+            odd = np.flatnonzero(used & np.isin(first, SPACE_LEADS) | used & (first >= 0x1C) & (first < 0x20))
+            if any(w[0].isspace() for w in words.take(pa.array(odd)).to_pylist()):
+                return None
+        hashes = hash_stretches(data, offsets[:-1], offsets[1:])
+        of_word = np.zeros(len(words), dtype=np.int32)
+        chosen = np.flatnonzero(used)
+        of_word[chosen] = self._numbers(words.take(pa.array(chosen)), hashes[chosen], " ")
+        pieces = of_word[numbers]
+        heads, back = np.unique(numbers[at[:-1]], return_inverse=True)
+        pieces[at[:-1]] = self._numbers(words.take(pa.array(heads)), hashes[heads] ^ HEAD, "")[back]
+        return pieces, at
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -122,12 +135,13 @@ class FileTokenizer:
         self.encode = WordIds(self.encode_pieces).encode
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces that start with " x" join into one text without changing their ids, which saves a
+        """Pieces that start with " x" join into longer texts without changing their ids, which saves a
         call for each; token lengths tell where a piece ends."""
         if pieces[0][:1] != " " or not all(p[0] == " " and p[1:2].strip() for p in pieces):
             found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
             return np.array([i for ids in found for i in ids], dtype=np.uint32), np.array([*map(len, found)])
-        ids = np.array(self.tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)[0].ids)
+        joined = (["".join(pieces[k : k + JOINED])] for k in range(0, len(pieces), JOINED))
+        ids = np.concatenate([self.tokenizer.encode_batch_fast(text, add_special_tokens=False)[0].ids for text in joined])
         ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(p.encode()) for p in pieces])) + 1
         return ids, np.diff(ends, prepend=0)
 
