@@ -192,7 +192,7 @@ def _season_names(spark: SparkSession, folder: str) -> DataFrame:
 def loose_name(names):
     """Light name normalisation: Unicode NFC, trailing '*' removed, edge space trimmed, inner
     space runs collapsed, case folded."""
-    s = names.str.normalize("NFC").str.strip().str.rstrip("*").str.strip()
+    s = names.str.normalize("NFC").str.rstrip("*").str.strip()
     return s.str.replace(r"\s+", " ", regex=True).str.casefold()
 
 

@@ -77,13 +77,15 @@ def shift_rows_down(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sorted_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The panel ordered by points per game, best first, numbered, and written in that order."""
+    """The panel ordered by points per game, best first, numbered, and written in that order.
+
+    Spark reads large files first, so the table is read back by ``row_no``."""
     p = _panel(spark, folder).select("Player", "Year", "seq", "PTS")
     order = [F.col("PTS").desc_nulls_last()] + key_order()
     numbered = with_row_index(p, order, index_col="row_no", start=1)
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = numbered.repartitionByRange(parts, "row_no").sortWithinPartitions("row_no")
-    return write_table(ordered.select("row_no", "Player", "Year", "seq", "PTS"), "sorted_panel")
+    return write_table(ordered.select("row_no", "Player", "Year", "seq", "PTS"), "sorted_panel").orderBy("row_no")
 
 
 def panel_preview(spark: SparkSession, folder: str) -> DataFrame:

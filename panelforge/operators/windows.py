@@ -22,11 +22,9 @@ def _entity_order(entity: str, order_by: Sequence[str]):
     return [F.col(entity).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order_by]
 
 
-# A key group above this many rows (or above 1/1000 of the table) is numbered by the distributed
-# row index instead of one window task. At most 1000 groups can exceed the relative bound, so the
-# table of hot keys is small enough to broadcast.
+# A key group above this many rows is numbered by the distributed row index instead of one window
+# task, whatever the size of the table.
 HOT_GROUP_ROWS = 1_000_000
-MAX_HOT_GROUPS = 1000
 
 
 def number_within(
@@ -35,7 +33,6 @@ def number_within(
     order: Sequence,
     out_col: str = "seq",
     hot_rows: int = HOT_GROUP_ROWS,
-    group_stats: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Number the rows of each key group 0, 1, ... in the given order (which must break ties).
 
@@ -43,19 +40,14 @@ def number_within(
     task are found by a partial count per key; their rows are numbered across the whole table in
     (keys, order) order with the distributed row index, and each group's first number (a partial
     aggregation) is subtracted, so a group holding a third of the rows is sorted by many tasks.
-    ``group_stats`` passes (row count, largest group size) when a caller already has them.
     """
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    if group_stats is None:
-        row = sizes.agg(F.sum("__n").alias("total"), F.max("__n").alias("largest")).first()
-        group_stats = (row["total"] or 0, row["largest"] or 0)
-    total, largest = group_stats
-    threshold = max(hot_rows, total // MAX_HOT_GROUPS)
+    largest = sizes.agg(F.max("__n")).first()[0] or 0
     window = Window.partitionBy(*keys).orderBy(*order)
-    if largest <= threshold:
+    if largest <= hot_rows:
         return df.withColumn(out_col, (F.row_number().over(window) - 1).cast("bigint"))
-    hot = sizes.filter(F.col("__n") > threshold).select(*keys)
-    hot = F.broadcast(hot.checkpoint(eager=True))
+    hot = sizes.filter(F.col("__n") > hot_rows).select(*keys)
+    hot = hot.checkpoint(eager=True)
     cold = df.join(hot, list(keys), "left_anti").withColumn(out_col, (F.row_number().over(window) - 1).cast("bigint"))
     big = df.join(hot, list(keys), "left_semi")
     full = [F.col(k).asc_nulls_first() for k in keys] + list(order)

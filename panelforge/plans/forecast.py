@@ -10,13 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelforge import presets
 from panelforge.operators.moments import gram_matrix
 
+ROWS_PER_PARTITION = 250_000
+
 Range = tuple[float, float]
 
 
@@ -109,7 +114,11 @@ def fit_least_squares(df: DataFrame, features: Sequence[str], targets: Sequence[
     g = gram_matrix(centred, cols)
     k = len(features)
     xtx, xty = g[:k, :k], g[:k, k:]
-    beta = np.linalg.pinv(xtx, rcond=1e-10, hermitian=True) @ xty
+    # Unit variance first: a wide column must not hide a narrow one behind the cut-off.
+    width = np.sqrt(np.diag(xtx))
+    width[width == 0] = 1
+    scaled = np.linalg.pinv(xtx / np.outer(width, width), rcond=1e-10, hermitian=True) @ (xty / width[:, None])
+    beta = scaled / width[:, None]
     out = {}
     for j, t in enumerate(targets):
         b = beta[:, j]
@@ -134,9 +143,35 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
     )
 
 
-def fit_forest(train: DataFrame, label: str, trees: int = 100, seed: int = 42, features_col: str = "features", **params):
-    """A random-forest regressor of ``trees`` trees on an assembled feature vector."""
-    forest = RandomForestRegressor(
-        featuresCol=features_col, labelCol=label, predictionCol="prediction", numTrees=trees, seed=seed, **params
+def fixed_layout(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows dealt and sorted by their keys alone: samples that a learner draws per partition then
+    repeat from run to run."""
+    parts = max(8, -(-rows.count() // ROWS_PER_PARTITION))
+    return rows.repartition(parts, *keys).sortWithinPartitions(*keys)
+
+
+def fit_forest(train: DataFrame, label: str, keys: Sequence[str], trees: int = 100, seed: int = 42, depth: int = presets.FOREST_DEPTH):
+    """A random-forest regressor of ``trees`` trees on the vector column ``features``.
+
+    ``keys`` identify a row; with them and the seed the forest repeats.
+    """
+    forest = RandomForestRegressor(labelCol=label, numTrees=trees, seed=seed, maxDepth=depth)
+    return forest.fit(fixed_layout(train.withColumn(label, F.col(label).cast("double")), keys))
+
+
+def search_forest(train: DataFrame, label: str, keys: Sequence[str], grid: Sequence[dict], folds: int = 3, seed: int = 42):
+    """Cross-validate a forest for each setting of ``grid`` (parameter name to value).
+
+    Returns the mean held-out R-squared of each setting, the place of the best (the first of equals),
+    and the forest refitted with it on all rows. Folds are dealt by a seeded hash of the keys.
+    """
+    fold = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(folds)).cast("int")
+    rows = fixed_layout(train.withColumn(label, F.col(label).cast("double")).withColumn("fold", fold), keys)
+    forest = RandomForestRegressor(labelCol=label, seed=seed)
+    settings = [{forest.getParam(name): value for name, value in point.items()} for point in grid]
+    search = CrossValidator(
+        estimator=forest, estimatorParamMaps=settings, evaluator=RegressionEvaluator(labelCol=label, metricName="r2"),
+        numFolds=folds, foldCol="fold",
     )
-    return forest.fit(train.withColumn(label, F.col(label).cast("double")))
+    found = search.fit(rows)
+    return list(found.avgMetrics), max(range(len(grid)), key=lambda k: (found.avgMetrics[k], -k)), found.bestModel

@@ -82,23 +82,10 @@ def build_player_panel(union: DataFrame, dimension: DataFrame, codes: DataFrame
     joined = attach_dimension(coded, dimension)
     joined = joined.withColumns({c: F.col(c).cast("double") for c in presets.DIMENSION_ATTRIBUTES})
     fill_cols = presets.STAT_COLUMNS + presets.DIMENSION_ATTRIBUTES
-    # One pass gives every column mean and the player-season group sizes: sums and counts per
-    # (Player, Year) with map-side partial results, then a global merge to a single row.
-    per_group = joined.groupBy("Player", "Year").agg(
-        F.count(F.lit(1)).alias("__n"),
-        *[F.sum(F.col(c).cast("double")).alias(f"__s_{c}") for c in fill_cols],
-        *[F.count(F.col(c)).alias(f"__c_{c}") for c in fill_cols],
-    )
-    stats = per_group.agg(
-        F.sum("__n").alias("total"),
-        F.max("__n").alias("largest"),
-        *[F.try_divide(F.sum(f"__s_{c}"), F.sum(f"__c_{c}")).alias(f"m_{c}") for c in fill_cols],
-    ).first()
+    means = joined.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in fill_cols]).first()
     filled = joined.withColumns(
-        {c: F.coalesce(F.col(c).cast("double"), F.lit(stats[f"m_{c}"]).cast("double")) for c in fill_cols}
+        {c: F.coalesce(F.col(c).cast("double"), F.lit(means[c]).cast("double")) for c in fill_cols}
     )
     order = [F.col("source").asc(), F.col("G").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in SEQ_TIEBREAK]
-    panel = number_within(
-        filled, ["Player", "Year"], order, "seq", group_stats=(stats["total"] or 0, stats["largest"] or 0)
-    )
+    panel = number_within(filled, ["Player", "Year"], order, "seq")
     return panel.select(*presets.PANEL_COLUMNS)

@@ -109,3 +109,7 @@ SEED = 42
 TEST_FRACTION = 0.2
 SEQUENCE_LENGTH = 5
 FOREST_TREES = 100
+FOREST_DEPTH = 5  # a hundred averaged trees of 32 leaves; each further level doubles the cost
+SMALL_FOREST_GRID = [
+    {"numTrees": trees, "maxDepth": depth, "minInstancesPerNode": leaf} for trees in (20, 50) for depth in (4, 7) for leaf in (1, 4)
+]

@@ -18,6 +18,8 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.constraintPropagation.enabled": "false",
+    # Above this size the JVM leaves generated methods uncompiled; Spark's own iterators are faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 RECOMMENDED_CONF = {
@@ -81,3 +83,28 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for tables a job writes."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def finished_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the tables directly below ``folder`` whose write completed, by name: Spark leaves
+    ``_SUCCESS`` only after every task of a write has committed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    base = path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    found = [status.getPath() for status in fs.listStatus(base) if status.isDirectory()]
+    return sorted(p.toString() for p in found if fs.exists(path(p, "_SUCCESS")))
+
+
+def input_state(spark: SparkSession, paths: list[str]) -> str:
+    """Names, sizes and modification times of all files below the paths, as text."""
+    path, lines = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, []
+    for name in paths:
+        base = path(name)
+        fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(base, True) if fs.exists(base) else None
+        while files is not None and files.hasNext():
+            status = files.next()
+            lines.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
+    return "\n".join(sorted(lines))
