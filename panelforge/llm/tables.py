@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 
 from panelforge.session import work_dir
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows with whole texts to Python in small batches, which bounds the workers' memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder that holds one Parquet file or folder per table."""
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -31,6 +38,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     Later steps read finished files, so a lost executor repeats only its own reads, and nothing
     above the table is computed twice.
     """
+    small_batches(df.sparkSession)
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
