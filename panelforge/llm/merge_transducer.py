@@ -10,6 +10,7 @@ that is still open agrees on it, which takes no more lookahead than the longest
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,9 @@ from panelforge.llm.word_ids import WordIds
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEVER = 1 << 60
 START = -1
-MAX_STATES = 200_000
+MAX_STATES = 50_000
+MAX_PAIRS = 300_000
+MAX_PIECES = 150_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -53,12 +56,13 @@ class MergeTransducer:
             self.ends[node] = rank
         self.inner = {key >> 8 for key in self.arcs}
         self.edges: dict[int, tuple[list, list]] = {}
-        self.joins: dict[tuple[int, int], bool] = {}
+        self.joins: dict[int, bool] = {}
         self._clear()
 
     def _clear(self) -> None:
-        self.numbers = {((START, 0),): 0}
-        self.states = [((START, 0),)]
+        """Forget all states but the first. A reading is (last token + 1) * 2**32 + trie node."""
+        self.numbers = {(0,): 0}
+        self.states = [(0,)]
         self.moves: list[dict[int, tuple]] = [{}]
 
     def _parts(self, token: bytes) -> tuple[bytes, bytes]:
@@ -84,35 +88,49 @@ class MergeTransducer:
 
     def _joins(self, a: int, b: int) -> bool:
         """Whether ``a`` then ``b`` stay apart. Of equal merges the leftmost comes first."""
-        if (a, b) not in self.joins:
-            self.joins[a, b] = not any(
-                (rank := self.ranks.get(x + y, NEVER)) < x_until and rank <= y_until and rank < NEVER
-                for x, x_until in self._edges(a)[1]
-                for y, y_until in self._edges(b)[0]
-            )
-        return self.joins[a, b]
+        pair = a << 32 | b
+        apart = self.joins.get(pair)
+        if apart is None:
+            if len(self.joins) >= MAX_PAIRS:
+                self.joins.clear()
+            apart = self.joins[pair] = self._stay_apart(self._edges(a)[1], self._edges(b)[0])
+        return apart
+
+    def _stay_apart(self, left: list[tuple[bytes, int]], right: list[tuple[bytes, int]]) -> bool:
+        rank_of = self.ranks.get
+        for x, x_until in left:
+            for y, y_until in right:
+                rank = rank_of(x + y)
+                if rank is not None and rank < x_until and rank <= y_until:
+                    return False
+        return True
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple, bool]:
         """The next state, how its readings continue the present ones, and whether all of them
         continue the same one."""
-        found: dict[tuple[int, int], tuple[int, int]] = {}
-        for source, (last, node) in enumerate(self.states[state]):
-            node = self.arcs.get(node << 8 | byte, 0)
-            if not node:
+        found: dict[int, tuple[int, int]] = {}
+        sources, ended = set(), False
+        for source, reading in enumerate(self.states[state]):
+            last = reading >> 32
+            node = self.arcs.get((reading & 0xFFFFFFFF) << 8 | byte)
+            if node is None:
                 continue
             if node in self.inner:
-                found[last, node] = source, START
+                found[last << 32 | node] = source, START
+                sources.add(source)
             token = self.ends[node]
-            if token != START and (last == START or self._joins(last, token)):
-                found[token, 0] = source, token
+            # Just one sequence of tokens is the encoding of what was read, so one end is enough.
+            if token != START and not ended and (not last or self._joins(last - 1, token)):
+                found[(token + 1) << 32] = source, token
+                sources.add(source)
+                ended = True
         key = tuple(found)
-        if key not in self.numbers:
-            self.numbers[key] = len(self.states)
+        number = self.numbers.get(key)
+        if number is None:
+            number = self.numbers[key] = len(self.states)
             self.states.append(key)
             self.moves.append({})
-        steps = tuple(found.values())
-        move = self.numbers[key], steps, len({source for source, _ in steps}) == 1
-        self.moves[state][byte] = move
+        move = self.moves[state][byte] = number, tuple(found.values()), len(sources) == 1
         return move
 
     def encode(self, piece: bytes) -> list[int]:
@@ -121,16 +139,16 @@ class MergeTransducer:
             return [self.ranks[piece]]
         if len(self.states) > MAX_STATES:
             self._clear()
-        state, sent, paths = 0, [], [()]
+        state, sent, paths, moves = 0, [], [()], self.moves
         for byte in piece:
-            state, steps, agreed = self.moves[state].get(byte) or self._move(state, byte)
+            state, steps, agreed = moves[state].get(byte) or self._move(state, byte)
             if agreed:  # what all readings share is final
                 sent += paths[steps[0][0]]
                 paths = [() if token == START else (token,) for _, token in steps]
             else:
                 paths = [paths[k] if token == START else (*paths[k], token) for k, token in steps]
-        for (_, node), path in zip(self.states[state], paths, strict=True):
-            if not node:
+        for reading, path in zip(self.states[state], paths, strict=True):
+            if not reading & 0xFFFFFFFF:
                 return sent + list(path)
         return sent
 
@@ -158,25 +176,47 @@ class Utf8Stream:
         return data[: len(data) - cut].decode("utf-8", "replace")
 
 
-class _Codec:
+class _Encoder:
+    """The transducer behind a memo of words, and one of the matches of the split pattern in them."""
+
     def __init__(self, path: str, pattern: str):
         self.transducer, self.split = MergeTransducer(read_ranks(path)), regex.compile(pattern)
         self.encode = WordIds(self._encode_pieces).encode
-        self.bytes_of = self.transducer.tokens.get
+        self.matches: dict[str, list[int]] = {}
+
+    def _ids(self, match: str) -> list[int]:
+        ids = self.transducer.encode(match.encode())
+        if len(self.matches) >= MAX_PIECES:
+            self.matches.clear()
+        if len(match) < 40:
+            self.matches[match] = ids
+        return ids
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [[i for m in self.split.findall(p) for i in self.transducer.encode(m.encode())] for p in pieces]
-        return np.array([i for ids in found for i in ids], dtype=np.uint32), np.array([*map(len, found)])
+        joined, counts, known = array("I"), [], self.matches
+        for piece in pieces:
+            before = len(joined)
+            for match in self.split.findall(piece):
+                joined.extend(known.get(match) or self._ids(match))
+            counts.append(len(joined) - before)
+        return np.array(joined, dtype=np.uint32), np.array(counts)
+
+
+_encoders: dict[tuple[str, str], _Encoder] = {}
+_tokens: dict[str, dict[int, bytes]] = {}
 
 
-_loaded: dict[tuple[str, str], _Codec] = {}
+def _encoder(path: str, pattern: str) -> _Encoder:
+    """One encoder per Python worker, file and pattern."""
+    if (path, pattern) not in _encoders:
+        _encoders[path, pattern] = _Encoder(path, pattern)
+    return _encoders[path, pattern]
 
 
-def _codec(path: str, pattern: str) -> _Codec:
-    """One codec per Python worker, file and pattern."""
-    if (path, pattern) not in _loaded:
-        _loaded[path, pattern] = _Codec(path, pattern)
-    return _loaded[path, pattern]
+def _bytes_of(path: str) -> dict[int, bytes]:
+    if path not in _tokens:
+        _tokens[path] = {rank: token for token, rank in read_ranks(path).items()}
+    return _tokens[path]
 
 
 def encode_texts(
@@ -190,9 +230,9 @@ def encode_texts(
     id_type = rows.schema["id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(rank_file, pattern)
+        encoder = _encoder(rank_file, pattern)
         for batch in slices(batches, "text"):
-            ids, at = codec.encode(batch.column("text"))
+            ids, at = encoder.encode(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(np.diff(at)), ids_column(ids, at)], names=["id", "n_tokens", "token_ids"]
             )
@@ -201,7 +241,7 @@ def encode_texts(
 
 
 def decode_tokens(
-    encoded: DataFrame, rank_file: str, ids_column_name: str = "token_ids", pattern: str = SPLIT_PATTERN, chunk: int = 4096
+    encoded: DataFrame, rank_file: str, ids_column_name: str = "token_ids", chunk: int = 4096
 ) -> DataFrame:
     """The table with each row's ids replaced by ``text``, decoded ``chunk`` tokens at a time.
 
@@ -214,7 +254,7 @@ def decode_tokens(
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), "text string"])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = _codec(rank_file, pattern).bytes_of
+        bytes_of = _bytes_of(rank_file).get
         for batch in slices(batches, ids_column_name):
             texts = []
             for data in batch.column(ids_column_name).to_pylist():
