@@ -133,10 +133,14 @@ def _tokenised(docs: DataFrame, tokenizer_file: str, end_id: int | None, id_colu
 
 
 def _joined(batch: pa.RecordBatch, column: str, dtype: str) -> tuple[np.ndarray, np.ndarray]:
-    """A binary column as one array of numbers, and where each row starts in it, with the end."""
-    rows = [x or b"" for x in batch.column(column).to_pylist()]
+    """A binary column without nulls as one array of numbers, and where each row starts in it, with the
+    end; nothing is copied."""
+    rows = batch.column(column)
+    _, offsets, data = rows.buffers()
+    at = np.frombuffer(offsets, dtype=np.int32)[rows.offset : rows.offset + len(rows) + 1].astype(np.int64)
     width = np.dtype(dtype).itemsize
-    return np.frombuffer(b"".join(rows), dtype=dtype), np.concatenate([[0], np.cumsum([len(x) // width for x in rows])]).astype(np.int64)
+    n = int(at[-1] - at[0]) // width
+    return np.frombuffer(data, dtype=dtype, count=n, offset=int(at[0])) if n else np.empty(0, dtype=dtype), (at - at[0]) // width
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
