@@ -10,6 +10,7 @@ that is still open agrees on it, which takes no more lookahead than the longest
 from __future__ import annotations
 
 import base64
+import gc
 from array import array
 from collections.abc import Iterator
 
@@ -28,9 +29,9 @@ from panelforge.llm.word_ids import WordIds
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEVER = 1 << 60
 START = -1
-MAX_STATES = 50_000
-MAX_PAIRS = 300_000
-MAX_PIECES = 150_000
+MAX_STATES = 100_000
+MAX_PAIRS = 600_000
+MAX_PIECES = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -194,11 +195,18 @@ class _Encoder:
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         joined, counts, known = array("I"), [], self.matches
-        for piece in pieces:
-            before = len(joined)
-            for match in self.split.findall(piece):
-                joined.extend(known.get(match) or self._ids(match))
-            counts.append(len(joined) - before)
+        # New states are many small objects without cycles; searching them for cycles takes a third of the time.
+        collects = gc.isenabled()
+        gc.disable()
+        try:
+            for piece in pieces:
+                before = len(joined)
+                for match in self.split.findall(piece):
+                    joined.extend(known.get(match) or self._ids(match))
+                counts.append(len(joined) - before)
+        finally:
+            if collects:
+                gc.enable()
         return np.array(joined, dtype=np.uint32), np.array(counts)
 
 
