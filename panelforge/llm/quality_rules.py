@@ -191,12 +191,11 @@ def keep_good_documents(
 ) -> DataFrame:
     """The documents that ``judge_documents`` keeps, with all their columns.
 
-    Cutoffs are learned in a first pass over the labelled documents alone, so texts needn't be shuffled
-    to meet their verdicts.
+    Cutoffs are learned from a first pass whose narrow rows meet the labels, so texts are never shuffled.
     """
     stratum = stratum_of(docs, stratum_column, strata)
-    labelled = docs.join(good_documents(labels, id_column), id_column, "left_semi")
-    chosen = fit_cutoffs(written(_measured(labelled, id_column, text_column, stratum), "measures"))
+    good = good_documents(labels, id_column).withColumnRenamed(id_column, "id")
+    chosen = fit_cutoffs(written(_measured(docs, id_column, text_column, stratum), "measures").join(good, "id", "left_semi"))
 
     def passes(m: Column) -> Column:
         measures = rule_columns(m)
