@@ -3,16 +3,16 @@
 A sequence of tokens is the BPE encoding of its bytes exactly when each neighbouring pair is: when no
 merge across the border of the two comes before the merges that build them. That makes BPE a
 finite-state relation. Its nondeterministic states are "after token p, inside a trie of tokens"; sets
-of them are made deterministic only as texts reach them. A token is emitted as soon as every reading
-that is still open agrees on it, which takes no more lookahead than the longest token.
+of them are made deterministic only as texts reach them. Short words go through it side by side, one
+byte of each at a time, and emit their tokens at their end. In longer ones a token is emitted as soon
+as every reading that is still open agrees on it.
 """
 
 from __future__ import annotations
 
 import base64
-import gc
-from array import array
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,8 @@ NEVER = 1 << 60
 START = -1
 MAX_STATES = 100_000
 MAX_PAIRS = 600_000
-MAX_PIECES = 300_000
+SHORT = 64
+SIDE_BY_SIDE = 20_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,7 +42,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class MergeTransducer:
-    """Encodes byte strings by merge ranks; states and their transitions are built when first met."""
+    """Encodes byte strings by merge ranks, which must hold every single byte; states and their
+    transitions are built when first met."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -56,6 +58,11 @@ class MergeTransducer:
                     self.ends.append(START)
             self.ends[node] = rank
         self.inner = {key >> 8 for key in self.arcs}
+        arcs = np.array(sorted(self.arcs.items()), dtype=np.int64)
+        self.arc_keys, self.arc_nodes = arcs[:, 0].copy(), arcs[:, 1].copy()
+        self.end_tokens = np.array(self.ends, dtype=np.int64)
+        self.is_inner = np.zeros(len(self.ends), dtype=bool)
+        self.is_inner[self.arc_keys >> 8] = True
         self.edges: dict[int, tuple[list, list]] = {}
         self.joins: dict[int, bool] = {}
         self._clear()
@@ -153,6 +160,98 @@ class MergeTransducer:
                 return sent + list(path)
         return sent
 
+    def encode_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all pieces, joined, and how many each has."""
+        found: list[list[int] | np.ndarray] = [[]] * len(pieces)
+        short = []
+        for k, piece in enumerate(pieces):
+            if piece in self.ranks or len(piece) > SHORT:
+                found[k] = self.encode(piece)
+            elif piece:
+                short.append(k)
+        for at in range(0, len(short), SIDE_BY_SIDE):
+            group = short[at : at + SIDE_BY_SIDE]
+            for k, ids in zip(group, self._side_by_side([pieces[k] for k in group]), strict=True):
+                found[k] = ids
+        counts = np.array([*map(len, found)], dtype=np.int64)
+        return np.array([i for ids in found for i in ids], dtype=np.uint32), counts
+
+    def _side_by_side(self, pieces: list[bytes]) -> list[list[int]]:
+        """The tokens of each piece. All pieces take their k-th byte together, and pieces in the same
+        state share its transitions; going back from the ends gives the tokens."""
+        sizes = np.array([*map(len, pieces)])
+        order = np.argsort(-sizes, kind="stable")
+        starts = (np.cumsum(sizes) - sizes)[order]
+        data = np.frombuffer(b"".join(pieces), dtype=np.uint8).astype(np.int64)
+        active = [int((sizes > k).sum()) for k in range(sizes.max() + 1)]
+        state, readings, trail = np.zeros(len(pieces), dtype=np.int64), _Readings.start(), []
+        for k, n in enumerate(active[:-1]):
+            keys, move = np.unique(state[:n] << 8 | data[starts[:n] + k], return_inverse=True)
+            readings, target, steps = self._moves(readings, keys >> 8, keys & 0xFF)
+            state = target[move]
+            trail.append((move, steps))
+        tokens = np.full((len(pieces), len(trail)), START, dtype=np.int64)
+        reading = np.zeros(len(pieces), dtype=np.int64)
+        for k in range(len(trail) - 1, -1, -1):
+            move, (first, count, source, token) = trail[k]
+            ending, n = active[k + 1], active[k]
+            reading[ending:n] = count[move[ending:]] - 1  # the reading whose last token is complete
+            step = first[move] + reading[:n]
+            tokens[order[:n], k] = token[step]
+            reading[:n] = source[step]
+        sent = tokens != START
+        ids, ends = tokens[sent].tolist(), np.cumsum(sent.sum(axis=1)).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+    def _moves(self, old: _Readings, state: np.ndarray, byte: np.ndarray) -> tuple[_Readings, np.ndarray, tuple]:
+        """New states by reading ``byte`` in ``state``: their readings, the state that each move leads to,
+        and of each move the first and number of its steps, with their source readings and tokens."""
+        count = old.count[state]
+        move = np.repeat(np.arange(len(state)), count)
+        place = np.arange(len(move)) - np.repeat(np.cumsum(count) - count, count)
+        source = old.first[state][move] + place
+        arc = old.node[source] << 8 | byte[move]
+        at = np.minimum(np.searchsorted(self.arc_keys, arc), len(self.arc_keys) - 1)
+        there = np.flatnonzero(self.arc_keys[at] == arc)
+        move, place, last, node = move[there], place[there], old.last[source[there]], self.arc_nodes[at[there]]
+        token = self.end_tokens[node]
+        inside, ended = np.flatnonzero(self.is_inner[node]), np.flatnonzero(token != START)
+        pairs, pair = np.unique(last[ended] << 32 | token[ended], return_inverse=True)
+        apart = [p >> 32 == 0 or self._joins((p >> 32) - 1, p & 0xFFFFFFFF) for p in pairs.tolist()]
+        ended = ended[np.array(apart, dtype=bool)[pair]]
+        # A state's readings: those inside a token, then the one whose last token just ended.
+        rows = np.concatenate([inside, ended])
+        by_move = np.argsort(move[rows], kind="stable")
+        rows, complete = rows[by_move], by_move >= len(inside)
+        last, node = np.where(complete, token[rows] + 1, last[rows]), np.where(complete, 0, node[rows])
+        count = np.bincount(move[rows], minlength=len(state))
+        first = np.cumsum(count) - count
+        hashes = _mix((last << 32 | node).view(np.uint64) + _mix(np.arange(len(rows)) - np.repeat(first, count)))
+        _, chosen, target = np.unique(np.add.reduceat(hashes, first), return_index=True, return_inverse=True)
+        steps = first, count, place[rows], np.where(complete, token[rows], START)
+        return _Readings(last, node, first[chosen], count[chosen]), target, steps
+
+
+class _Readings(NamedTuple):
+    """States as stretches of readings: each the last token + 1, or 0, and the trie node after it."""
+
+    last: np.ndarray
+    node: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+
+    @classmethod
+    def start(cls) -> _Readings:
+        zero = np.zeros(1, dtype=np.int64)
+        return cls(zero, zero, zero, zero + 1)
+
+
+def _mix(numbers: np.ndarray) -> np.ndarray:
+    """Well spread 64-bit hashes of integers."""
+    mixed = (numbers.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ mixed >> np.uint64(32)
+
 
 class Utf8Stream:
     """Text of a byte stream that arrives in chunks.
@@ -178,40 +277,38 @@ class Utf8Stream:
 
 
 class _Encoder:
-    """The transducer behind a memo of words, and one of the matches of the split pattern in them."""
+    """The transducer behind a memo of words."""
 
     def __init__(self, path: str, pattern: str):
         self.transducer, self.split = MergeTransducer(read_ranks(path)), regex.compile(pattern)
         self.encode = WordIds(self._encode_pieces).encode
-        self.matches: dict[str, list[int]] = {}
-
-    def _ids(self, match: str) -> list[int]:
-        ids = self.transducer.encode(match.encode())
-        if len(self.matches) >= MAX_PIECES:
-            self.matches.clear()
-        if len(match) < 40:
-            self.matches[match] = ids
-        return ids
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        joined, counts, known = array("I"), [], self.matches
-        # New states are many small objects without cycles; searching them for cycles takes a third of the time.
-        collects = gc.isenabled()
-        gc.disable()
-        try:
-            for piece in pieces:
-                before = len(joined)
-                for match in self.split.findall(piece):
-                    joined.extend(known.get(match) or self._ids(match))
-                counts.append(len(joined) - before)
-        finally:
-            if collects:
-                gc.enable()
-        return np.array(joined, dtype=np.uint32), np.array(counts)
+        matches = [self.split.findall(piece) for piece in pieces]
+        ids, counts = self.transducer.encode_all([m.encode() for found in matches for m in found])
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([*map(len, matches)])]
+        return ids, np.diff(ends, prepend=0)
+
+
+class _Vocabulary:
+    """The bytes of all tokens, joined; ids outside the vocabulary stand for one broken byte."""
+
+    def __init__(self, path: str):
+        tokens = {rank: token for token, rank in read_ranks(path).items()}
+        parts = [tokens.get(rank, b"\xff") for rank in range(max(tokens) + 2)]
+        self.data = np.frombuffer(b"".join(parts), dtype=np.uint8)
+        self.sizes = np.array([*map(len, parts)])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def bytes_of(self, ids: np.ndarray) -> bytes:
+        ids = np.minimum(ids, len(self.sizes) - 1)
+        sizes = self.sizes[ids]
+        shifts = self.starts[ids] - np.cumsum(sizes) + sizes
+        return self.data[np.repeat(shifts, sizes) + np.arange(sizes.sum())].tobytes()
 
 
 _encoders: dict[tuple[str, str], _Encoder] = {}
-_tokens: dict[str, dict[int, bytes]] = {}
+_vocabularies: dict[str, _Vocabulary] = {}
 
 
 def _encoder(path: str, pattern: str) -> _Encoder:
@@ -221,10 +318,10 @@ def _encoder(path: str, pattern: str) -> _Encoder:
     return _encoders[path, pattern]
 
 
-def _bytes_of(path: str) -> dict[int, bytes]:
-    if path not in _tokens:
-        _tokens[path] = {rank: token for token, rank in read_ranks(path).items()}
-    return _tokens[path]
+def _vocabulary(path: str) -> _Vocabulary:
+    if path not in _vocabularies:
+        _vocabularies[path] = _Vocabulary(path)
+    return _vocabularies[path]
 
 
 def encode_texts(
@@ -262,12 +359,12 @@ def decode_tokens(
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), "text string"])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = _bytes_of(rank_file).get
+        bytes_of = _vocabulary(rank_file).bytes_of
         for batch in slices(batches, ids_column_name):
             texts = []
             for data in batch.column(ids_column_name).to_pylist():
                 ids, stream = np.frombuffer(data or b"", dtype="<u4"), Utf8Stream()
-                parts = (b"".join([bytes_of(i, b"\xff") for i in ids[k : k + chunk].tolist()]) for k in range(0, len(ids), chunk))
+                parts = (bytes_of(ids[k : k + chunk]) for k in range(0, len(ids), chunk))
                 texts.append("".join([*map(stream.feed, parts), stream.feed(b"", last=True)]))
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(texts, type=pa.string())], names=[*names, "text"])
 

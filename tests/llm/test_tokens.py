@@ -102,6 +102,19 @@ def test_transducer_on_random_pieces(ranks):
         assert own.encode(piece.encode()) == library.encode_ordinary(piece)
 
 
+def test_transducer_on_many_pieces_together(ranks):
+    import tiktoken
+
+    table, rnd = read_ranks(ranks), random.Random(5)
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    pieces = ["".join(rnd.choice("aehtnoingsé日") for _ in range(rnd.choice([0, 1, 5, 20, 60, 90]))) for _ in range(800)]
+    ids, counts = MergeTransducer(table).encode_all([p.encode() for p in pieces])
+    parts = np.split(ids, np.cumsum(counts)[:-1])
+    assert [p.tolist() for p in parts] == [library.encode_ordinary(p) for p in pieces]
+    ids, counts = MergeTransducer(table).encode_all([])
+    assert len(ids) == len(counts) == 0
+
+
 def test_utf8_stream_ignores_chunk_borders():
     data = "añ日😀z".encode() + b"\xff\xe6\x97" + b"ok\xf0\x9f"
     for size in range(1, 8):
