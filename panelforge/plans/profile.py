@@ -1,19 +1,22 @@
 """Profiles of a table: schema and fill, numeric summaries, equal-width histograms, 2-D bin counts
 and pairwise correlations.
 
-Every statistic is a single aggregation pass with map-side partial results; the per-column or
-per-pair minima and maxima that binning needs form a table with one row per column or pair (a
-size fixed by the column list, not the data) and are broadcast back to the rows.
+Every statistic is an aggregation with map-side partial results. The minima and maxima that binning
+needs come from one pass before it, as one row whose size depends on the column list alone, and enter
+the second pass as constants.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.operators.moments import gram_matrix
+from panelforge.session import ensure_checkpoint_dir
+
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -37,44 +40,64 @@ def column_profile(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(entries), F.col("__rows").cast("bigint").alias("rows"))
 
 
+def quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Exact quartiles ``q`` of each column with a value, interpolated between neighbouring ranks.
+
+    Equal values are counted first. The distinct values are then dealt by range, and the rank of each
+    follows from the counts before it, so no task holds all values of a column.
+    """
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols]
+    values = df.select(F.inline(F.array(*entries))).filter("v IS NOT NULL").groupBy("column_name", "v").agg(F.count("v").alias("n"))
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ensure_checkpoint_dir(df.sparkSession)
+    # Range borders are sampled, so the parts are frozen before they are read twice.
+    dealt = values.repartitionByRange(parts, "column_name", "v").withColumn("part", F.spark_partition_id()).checkpoint()
+    column = Window.partitionBy("column_name")
+    earlier = column.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy("column_name", "part").agg(F.sum("n").alias("held"))
+    offsets = sizes.select(
+        "column_name", "part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"), F.sum("held").over(column).alias("total")
+    )
+    within = Window.partitionBy("column_name", "part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = dealt.withColumn("upto", F.sum("n").over(within)).join(F.broadcast(offsets), ["column_name", "part"])
+    last = F.col("before") + F.col("upto") - 1
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when(rank.between(last - F.col("n") + 1, last), F.col("v")))
+
+    found = []
+    for p in QUARTILES:
+        place = F.lit(p) * (F.col("total") - 1)
+        found.append(F.struct(value_at(F.floor(place)).alias("low"), value_at(F.ceil(place)).alias("high"), F.max(place - F.floor(place)).alias("share")))
+    picked = ranked.groupBy("column_name").agg(F.array(*found).alias("q"))
+    return picked.select("column_name", F.transform("q", lambda q: (1 - q["share"]) * q["low"] + q["share"] * q["high"]).alias("q"))
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of each column, one row per column.
 
-    Exact quartiles interpolate linearly between neighbouring ranks; their aggregation buffer holds
-    each column's distinct values. ``approx=True`` uses a quantile sketch of fixed size instead,
-    whose rank error is at most ``1 / accuracy`` of the count, for very large tables.
+    ``approx=True`` takes quartiles from a sketch of fixed size in the same pass, whose rank error is
+    at most ``1 / accuracy`` of the count; exact ones take a second pass (see :func:`quartiles`).
     """
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
+        stats = [
+            F.lit(c).alias("column_name"),
+            F.count(x).cast("bigint").alias("count"),
+            F.avg(x).alias("mean"),
+            F.stddev_samp(x).alias("stddev"),
+            F.min(x).alias("min"),
+            F.max(x).alias("max"),
+        ]
         if approx:
-            q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
-        else:
-            q = F.percentile(x, [0.25, 0.5, 0.75])
-        aggs.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.count(x).alias("count"),
-                F.avg(x).alias("mean"),
-                F.stddev_samp(x).alias("stddev"),
-                F.min(x).alias("min"),
-                q.alias("q"),
-                F.max(x).alias("max"),
-            ).alias(f"__s{i}")
-        )
-    wide = df.agg(*aggs)
-    long = wide.select(F.explode(F.array(*[F.col(f"__s{i}") for i in range(len(cols))])).alias("s"))
-    return long.select(
-        F.col("s.column_name").alias("column_name"),
-        F.col("s.count").cast("bigint").alias("count"),
-        F.col("s.mean").alias("mean"),
-        F.col("s.stddev").alias("stddev"),
-        F.col("s.min").alias("min"),
-        F.col("s.q")[0].cast("double").alias("q25"),
-        F.col("s.q")[1].cast("double").alias("q50"),
-        F.col("s.q")[2].cast("double").alias("q75"),
-        F.col("s.max").alias("max"),
-    )
+            stats.append(F.percentile_approx(x, list(QUARTILES), accuracy).alias("q"))
+        aggs.append(F.struct(*stats).alias(f"__s{i}"))
+    rows = df.agg(*aggs).select(F.inline(F.array(*[F.col(f"__s{i}") for i in range(len(cols))])))
+    if not approx:
+        rows = rows.join(quartiles(df, cols), "column_name", "left")
+    named = [F.col("q")[i].cast("double").alias(name) for i, name in enumerate(("q25", "q50", "q75"))]
+    return rows.select("column_name", "count", "mean", "stddev", "min", *named, "max")
 
 
 def equal_width_bin(value: Column, lo: Column, hi: Column, bins: int) -> Column:
@@ -86,21 +109,25 @@ def equal_width_bin(value: Column, lo: Column, hi: Column, bins: int) -> Column:
 
 
 def histograms(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
-    """Equal-width bin counts of each column: (metric, bin, lo, hi, count), empty bins included."""
-    long = df.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("v")) for c in cols]))
-    ).filter(F.col("v").isNotNull())
-    bounds = long.groupBy("metric").agg(F.min("v").alias("a"), F.max("v").alias("b"))
-    binned = long.join(F.broadcast(bounds), "metric").select(
-        "metric", equal_width_bin(F.col("v"), F.col("a"), F.col("b"), bins).alias("bin")
-    )
-    counts = binned.groupBy("metric", "bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = bounds.select(
-        "metric", "a", "b", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(bins).cast("bigint"))).alias("bin")
+    """Equal-width bin counts of each column: (metric, bin, lo, hi, count), empty bins included.
+    A column without values has no bins."""
+    x = {c: F.col(c).cast("double") for c in cols}
+    bounds = df.agg(*[F.struct(F.min(v), F.max(v)).alias(f"b{i}") for i, v in enumerate(x.values())]).first()
+    found = [(c, *bounds[i]) for i, c in enumerate(cols) if bounds[i][0] is not None]
+    entries = [
+        F.struct(F.lit(c).alias("metric"), F.when(x[c].isNotNull(), equal_width_bin(x[c], F.lit(a), F.lit(b), bins)).alias("bin"))
+        for c, a, b in found
+    ]
+    grid = df.sparkSession.createDataFrame(found, "metric string, a double, b double").withColumn(
+        "bin", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(bins).cast("bigint")))
     )
+    if entries:
+        binned = df.select(F.inline(F.array(*entries))).filter("bin IS NOT NULL")
+        grid = grid.join(binned.groupBy("metric", "bin").agg(F.count("bin").alias("count")), ["metric", "bin"], "left")
+    else:
+        grid = grid.withColumn("count", F.lit(0))
     width = (F.col("b") - F.col("a")) / F.lit(float(bins))
-    out = grid.join(counts, ["metric", "bin"], "left")
-    return out.select(
+    return grid.select(
         "metric",
         "bin",
         (F.col("a") + (F.col("bin") - 1) * width).alias("lo"),
@@ -111,25 +138,23 @@ def histograms(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
 
 def pair_density(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 10) -> DataFrame:
     """Two-dimensional equal-width bin counts per column pair, over rows where both are present."""
-    entries = F.array(
-        *[
+    sides = []
+    for a, b in pairs:
+        x, y = F.col(a).cast("double"), F.col(b).cast("double")
+        both = x.isNotNull() & y.isNotNull()
+        sides.append((F.when(both, x), F.when(both, y)))
+    bounds = df.agg(*[F.struct(F.min(x), F.max(x), F.min(y), F.max(y)).alias(f"b{i}") for i, (x, y) in enumerate(sides)]).first()
+    entries = []
+    for (a, b), (x, y), (xa, xb, ya, yb) in zip(pairs, sides, bounds, strict=True):
+        x_bin = equal_width_bin(x, F.lit(xa).cast("double"), F.lit(xb).cast("double"), bins)
+        y_bin = equal_width_bin(y, F.lit(ya).cast("double"), F.lit(yb).cast("double"), bins)
+        entries.append(
             F.struct(
-                F.lit(x).alias("x_col"), F.lit(y).alias("y_col"),
-                F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"),
+                F.lit(a).alias("x_col"), F.lit(b).alias("y_col"),
+                F.when(x.isNotNull(), x_bin).alias("x_bin"), F.when(x.isNotNull(), y_bin).alias("y_bin"),
             )
-            for x, y in pairs
-        ]
-    )
-    long = df.select(F.inline(entries)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    bounds = long.groupBy("x_col", "y_col").agg(
-        F.min("x").alias("xa"), F.max("x").alias("xb"), F.min("y").alias("ya"), F.max("y").alias("yb")
-    )
-    binned = long.join(F.broadcast(bounds), ["x_col", "y_col"]).select(
-        "x_col",
-        "y_col",
-        equal_width_bin(F.col("x"), F.col("xa"), F.col("xb"), bins).alias("x_bin"),
-        equal_width_bin(F.col("y"), F.col("ya"), F.col("yb"), bins).alias("y_bin"),
-    )
+        )
+    binned = df.select(F.inline(F.array(*entries))).filter("x_bin IS NOT NULL")
     return binned.groupBy("x_col", "y_col", "x_bin", "y_bin").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
 
 

@@ -130,3 +130,29 @@ def test_number_within_small_and_hot_groups(spark):
         out = {(r["Player"], r["v"]): r["seq"] for r in number_within(df, ["Player", "Year"], order, hot_rows=hot_rows).collect()}
         assert out[("a", 2.0)] == 0 and out[("a", 1.0)] == 1 and out[("b", 5.0)] == 0
         assert [out[("hot", float(i))] for i in range(39, -1, -1)] == list(range(40))
+
+
+def test_histogram_of_a_column_without_values(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0)], "x double, y double")
+    assert {r["metric"] for r in profile.histograms(df, ["x", "y"], bins=4).collect()} == {"y"}
+    assert profile.histograms(df, ["x"], bins=4).collect() == []
+
+
+def test_exact_quartiles_of_repeated_and_missing_values(spark):
+    import numpy as np
+
+    columns = {"a": [5.0] * 40 + [1.0, 2.5, 9.0], "b": [float(k * k % 17) for k in range(43)], "c": [7.0] + [None] * 42, "d": [None] * 43}
+    df = spark.createDataFrame(list(zip(*columns.values(), strict=True)), "a double, b double, c double, d double")
+    found = {r["column_name"]: r for r in profile.describe_numeric(df, list(columns)).collect()}
+    for name in "abc":
+        values = [v for v in columns[name] if v is not None]
+        assert [found[name][q] for q in ("q25", "q50", "q75")] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]).tolist())
+    assert found["c"]["stddev"] is None
+    assert found["d"]["count"] == 0 and found["d"]["q50"] is None and found["d"]["min"] is None
+
+
+def test_pair_density_counts_rows_with_both_values(spark):
+    rows = [(0.0, 0.0), (10.0, 10.0), (10.0, 0.0), (10.0, 0.5), (None, 99.0), (99.0, None)]
+    df = spark.createDataFrame(rows, "x double, y double")
+    found = {(r["x_bin"], r["y_bin"]): r["count"] for r in profile.pair_density(df, [("x", "y")], bins=10).collect()}
+    assert found == {(1, 1): 1, (10, 10): 1, (10, 1): 2}
