@@ -55,3 +55,29 @@ def gram_matrix(df: DataFrame, cols: Sequence[str], with_presence: bool = False)
     for row in gram_entries(df, cols, with_presence).collect():
         out[row["i"], row["j"]] = row["g"]
     return out
+
+
+def grouped_gram(df: DataFrame, group: str):
+    """The Gram matrix of all other columns for each value of ``group``, a whole-number column with few
+    values such as a season; rows must be complete."""
+    import numpy as np
+
+    cols = [c for c in df.columns if c != group]
+    rows = df.select(F.col(group).cast("long").alias("k"), *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
+
+    def partial(batches):
+        import pandas as pd
+
+        grams = {}
+        for batch in batches:
+            keys, values = batch["k"].to_numpy(), batch.drop(columns="k").to_numpy()
+            for k in np.unique(keys):
+                x = values[keys == k]
+                grams[k] = grams.get(k, 0) + x.T @ x
+        for k, gram in grams.items():
+            yield pd.DataFrame({"k": k, "i": np.arange(gram.size), "g": gram.ravel()})
+
+    found = {}
+    for row in rows.mapInPandas(partial, "k long, i long, g double").groupBy("k", "i").agg(F.sum("g").alias("g")).collect():
+        found.setdefault(row["k"], np.zeros(len(cols) ** 2))[row["i"]] = row["g"]
+    return {k: g.reshape(len(cols), len(cols)) for k, g in found.items()}
