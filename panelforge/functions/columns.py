@@ -114,9 +114,3 @@ def seeded_hash(seed: int, *cols: str) -> Column:
     """
     text = F.concat_ws("|", F.lit(str(seed)), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
-
-
-def round_half_away(col: Column, scale: int = 0) -> Column:
-    """Round half away from zero (Spark's ``round``) as a whole number when ``scale`` is 0."""
-    r = F.round(col, scale)
-    return r.cast("bigint") if scale == 0 else r

@@ -40,11 +40,6 @@ def fill_zero(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return df.selectExpr(*exprs)
 
 
-def fill_constant(df: DataFrame, value, cols: Sequence[str]) -> DataFrame:
-    """Replace nulls in the listed columns by a constant of each column's own type."""
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(value).cast(fields[c])) for c in cols})
-
 
 def fill_mean(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Fill each column's nulls with its mean over the whole table, as DOUBLE.

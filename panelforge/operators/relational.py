@@ -1,35 +1,19 @@
-"""Relational steps: exact-name joins, dense label codes and label decoding."""
+"""Relational steps: dense label codes and label decoding."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.operators.ordering import with_row_index
-
-
-def natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Inner equi-join on every shared column name; repeated keys multiply, nulls never match."""
-    shared = [c for c in left.columns if c in right.columns]
-    if not shared:
-        raise ValueError("natural_join needs at least one shared column")
-    return left.join(right, shared, "inner")
 
 
-def label_codes(df: DataFrame, col: str, code_col: str = "code", large_vocabulary: bool = False) -> DataFrame:
+def label_codes(df: DataFrame, col: str, code_col: str = "code") -> DataFrame:
     """Codes 0..k-1 for the distinct values of a column, in code-point order of the text.
 
-    The distinct values are found with a partial aggregation. A modest vocabulary (team codes are
-    a fixed list) is then numbered by one ordered window over the distinct values; with
-    ``large_vocabulary`` the distributed row index numbers them instead, so no single task holds
-    the whole vocabulary.
+    The distinct values are found with a partial aggregation and numbered by one ordered window, which
+    fits vocabularies such as team codes.
     """
     values = df.select(col).distinct()
-    if large_vocabulary:
-        indexed = with_row_index(values, [F.col(col).asc_nulls_first()], index_col=code_col, start=0)
-        return indexed.select(col, code_col)
     rank = F.row_number().over(Window.orderBy(F.col(col).asc_nulls_first())) - F.lit(1)
     return values.select(col, rank.cast("bigint").alias(code_col))
 
@@ -44,8 +28,3 @@ def decode_labels(df: DataFrame, col: str, codes: DataFrame, out_col: str, code_
     """Add the text a code stands for, by joining the code table."""
     lookup = codes.select(F.col(code_col).alias("__code"), F.col(col).alias(out_col))
     return df.join(lookup, F.col(col) == F.col("__code"), "left").drop("__code")
-
-
-def semi_join(df: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key is present in ``members``; each row once."""
-    return df.join(members.select(*on), list(on), "left_semi")

@@ -91,45 +91,35 @@ def history_windows(
 
     Output: the entity, the ``order_by`` values of the window's last row prefixed ``end_``, the
     window as an array of per-row feature arrays (oldest first, features as DOUBLE) and the label.
-    Each row is copied into the ``length`` windows it belongs to and the copies are grouped by the
-    window's last row number, a uniformly spread key with at most ``length`` rows per group.
+    Each row is copied into the ``length`` windows it belongs to and the one it labels, and the copies
+    are grouped by the window's last row number, a uniformly spread key with at most ``length`` + 1
+    rows per group. A window counts when all of them are of one entity.
     """
     indexed = with_row_index(df, _entity_order(entity, order_by), index_col="__row")
     vec = F.array(*[F.col(c).cast("double") for c in features])
-    offsets = F.explode(F.array(*[F.lit(k) for k in range(length)])).alias("__k")
-    copies = indexed.select("__row", F.col(entity).alias("__entity"), vec.alias("__vec"), offsets)
-    copies = copies.select(
-        (F.col("__row") + F.col("__k")).alias("__end"),
-        (F.lit(length - 1) - F.col("__k")).alias("__pos"),
-        "__entity",
-        "__vec",
+    offset = F.explode(F.array(F.lit(-horizon), *[F.lit(k) for k in range(length)])).alias("__k")
+    k = F.col("__k")
+    copies = indexed.select("*", offset).select(
+        (F.col("__row") + k).alias("__end"),
+        F.col(entity).alias("__entity"),
+        F.when(k >= 0, F.struct((-k).alias("at"), vec.alias("vec"))).alias("__item"),
+        F.when(k == 0, F.struct(*order_by)).alias("__last"),
+        F.when(k < 0, F.col(label).cast("double")).alias("__label"),
     )
     grouped = copies.groupBy("__end").agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.countDistinct("__entity").alias("__entities"),
+        F.count("__entity").alias("__n"),
         F.min("__entity").alias("__entity"),
-        F.sort_array(F.collect_list(F.struct("__pos", "__vec"))).alias("__items"),
+        F.max("__entity").alias("__other"),
+        F.sort_array(F.collect_list("__item")).alias("__items"),
+        F.first("__last", ignorenulls=True).alias("__last"),
+        F.first("__label", ignorenulls=True).alias("__label"),
     )
-    full = grouped.filter((F.col("__n") == length) & (F.col("__entities") == 1))
-    ends = indexed.select(
-        F.col("__row").alias("__end"),
-        F.col(entity).alias("__end_entity"),
-        *[F.col(c).alias(f"end_{c}") for c in order_by],
-    )
-    labels = indexed.select(
-        (F.col("__row") - F.lit(horizon)).alias("__end"),
-        F.col(entity).alias("__label_entity"),
-        F.col(label).alias("__label"),
-    )
-    out = full.join(ends, "__end").join(labels, "__end")
-    out = out.filter(
-        (F.col("__end_entity") == F.col("__entity")) & (F.col("__label_entity") == F.col("__entity"))
-    )
-    return out.select(
+    full = grouped.filter((F.col("__n") == length + 1) & (F.col("__entity") == F.col("__other")))
+    return full.select(
         F.col("__entity").alias(entity),
-        *[F.col(f"end_{c}") for c in order_by],
-        F.transform("__items", lambda x: x["__vec"]).alias("window"),
-        F.col("__label").cast("double").alias("label"),
+        *[F.col(f"__last.{c}").alias(f"end_{c}") for c in order_by],
+        F.transform("__items", lambda x: x["vec"]).alias("window"),
+        F.col("__label").alias("label"),
     )
 
 

@@ -6,9 +6,9 @@ of being re-inferred, and Spark can prune columns and push filters into the scan
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -84,36 +84,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return nan_to_null(df)
 
 
-def scan_csv(
-    spark: SparkSession,
-    paths: str | Iterable[str],
-    schema: StructType,
-    sep: str = ",",
-    null_tokens: Sequence[str] = ("", "NA", "N/A", "NaN", "nan", "null"),
-) -> DataFrame:
-    """Read CSV files with a header into a declared schema, binding columns by header name.
+def scan_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",", null_tokens: Sequence[str] = ("", "NA")) -> DataFrame:
+    """A delimited file with a header, or a folder of parts with the same header, as a typed table.
 
-    All columns are read as text first; the missing-value tokens become NULL and each declared
-    column is cast by name (through DOUBLE for whole numbers, so '2.0' reads as 2).
+    Columns are found by header name; declared columns that the file lacks are null. Cells that are
+    exactly a null token are null, all other text is kept as it is, quoted line breaks included. Whole
+    numbers may be written with a fraction, so '2.0' reads as 2; cells that don't fit their type are null.
     """
-    raw = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(
-        [paths] if isinstance(paths, str) else list(paths)
-    )
-    out = []
-    for field in schema.fields:
+    options = {"header": True, "sep": sep, "escape": '"', "multiLine": True, "lineSep": "\n", "inferSchema": False}
+    raw = spark.read.options(**options).csv(path)
+
+    def typed(field: StructField) -> Column:
         if field.name not in raw.columns:
-            out.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        c = F.trim(F.col(f"`{field.name}`"))
-        c = F.when(c.isin(*null_tokens), None).otherwise(F.col(f"`{field.name}`"))
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        cell = F.col(f"`{field.name}`")
+        text = F.when(~cell.isin(*null_tokens), cell)
         if isinstance(field.dataType, LongType):
-            c = c.try_cast("double").try_cast("bigint")
-        elif not isinstance(field.dataType, StringType):
-            c = c.try_cast(field.dataType)
-        out.append(c.alias(field.name))
-    return nan_to_null(raw.select(*out))
-
+            return F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint")).alias(field.name)
+        return text.try_cast(field.dataType).alias(field.name)
 
-def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
-    """A small inline lookup, such as a hand-kept price list, as a joinable table."""
-    return spark.createDataFrame(list(rows), schema)
+    return nan_to_null(raw.select(*map(typed, schema.fields)))
