@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from panelforge import presets
+from panelforge.functions.columns import quote, sql_text
 
 
 def _struct(spec: Sequence[tuple[str, object]]) -> StructType:
@@ -74,7 +75,7 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, DoubleType)]
     if not doubles:
         return df
-    return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in doubles})
+    return df.withColumns({c: F.expr(f"nanvl({quote(c)}, CAST(NULL AS DOUBLE))") for c in doubles})
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -94,13 +95,15 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
     options = {"header": True, "sep": sep, "escape": '"', "multiLine": True, "lineSep": "\n", "inferSchema": False}
     raw = spark.read.options(**options).csv(path)
 
-    def typed(field: StructField) -> Column:
+    nulls = ", ".join(map(sql_text, null_tokens))
+
+    def typed(field: StructField) -> str:
+        name, kind = quote(field.name), field.dataType.simpleString()
         if field.name not in raw.columns:
-            return F.lit(None).cast(field.dataType).alias(field.name)
-        cell = F.col(f"`{field.name}`")
-        text = F.when(~cell.isin(*null_tokens), cell)
+            return f"CAST(NULL AS {kind}) AS {name}"
+        cell = f"CASE WHEN {name} NOT IN ({nulls}) THEN {name} END"
         if isinstance(field.dataType, LongType):
-            return F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint")).alias(field.name)
-        return text.try_cast(field.dataType).alias(field.name)
+            return f"coalesce(try_cast({cell} AS BIGINT), try_cast(try_cast({cell} AS DOUBLE) AS BIGINT)) AS {name}"
+        return f"try_cast({cell} AS {kind}) AS {name}"
 
-    return nan_to_null(raw.select(*map(typed, schema.fields)))
+    return nan_to_null(raw.selectExpr(*map(typed, schema.fields)))
