@@ -97,17 +97,26 @@ def rule_columns(m: Column) -> dict[str, Column]:
 
 
 def at_most(k: int, n: int, p: float) -> float:
-    """The exact probability of at most ``k`` hits in ``n`` trials of probability ``p``."""
+    """The exact probability of at most ``k`` hits in ``n`` trials of probability ``p``.
+
+    The tail that does not hold the mean is summed from its largest term, so a term too small for a
+    float leaves 0 below the mean and 1 above it.
+    """
     if k >= n:
         return 1.0
-    log = math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) + k * math.log(p) + (n - k) * math.log1p(-p)
+    above = k > n * p
+    hits = k + 1 if above else k
+    log = math.lgamma(n + 1) - math.lgamma(hits + 1) - math.lgamma(n - hits + 1) + hits * math.log(p) + (n - hits) * math.log1p(-p)
     term = total = math.exp(log)
-    for hits in range(k, 0, -1):
-        term *= hits / (n - hits + 1) * (1 - p) / p
+    while term > total * 1e-17 and hits != (n if above else 0):
+        if above:
+            term *= (n - hits) / (hits + 1) * p / (1 - p)
+            hits += 1
+        else:
+            term *= hits / (n - hits + 1) * (1 - p) / p
+            hits -= 1
         total += term
-        if hits < n * p and term < total * 1e-17:
-            break
-    return min(total, 1.0)
+    return max(0.0, 1 - total) if above else min(total, 1.0)
 
 
 def choose_cutoffs(

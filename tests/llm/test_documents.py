@@ -54,7 +54,12 @@ def test_cutoffs_respect_the_risk():
     assert at_most(0, 10, 0.5) == pytest.approx(0.5**10)
     assert at_most(2, 4, 0.5) == pytest.approx(11 / 16)
     assert at_most(4, 4, 0.5) == 1
+    assert at_most(7, 10, 0.5) == pytest.approx(1 - 56 / 1024)
+    assert at_most(18_700, 1_000_000, 0.004) == 1 and at_most(1_000, 1_000_000, 0.004) == 0
+    assert at_most(4_000, 1_000_000, 0.004) == pytest.approx(0.5, abs=0.01)
     grid = {"rule": (3.0, 2.0, 1.0)}
+    # A step from no rejected document to far too many ends the search, however many documents there are.
+    assert choose_cutoffs({"a": {"rule": [0, 12_500, 18_700]}}, {"a": 1_000_000}, grid, risk=0.004) == {"a": {"rule": 3.0}}
     # Two rejected of 5,000 prove a risk of 1 %; 80 don't, and nothing is proved by 50 documents.
     assert choose_cutoffs({"a": {"rule": [0, 2, 80]}}, {"a": 5000}, grid, risk=0.01) == {"a": {"rule": 2.0}}
     assert choose_cutoffs({"a": {"rule": [0, 0, 0]}}, {"a": 50}, grid, risk=0.01) == {"a": {}}
