@@ -123,6 +123,8 @@ PRIVATE = {
     "card 4539 1488 0343 6467 not 4539 1488 0343 6468": ["card:5:24"],
     "ring +1 (499) 555-6503 now": ["phone:5:22"],
     "IBAN GB82 WEST 1234 5698 7654 32 ok": ["iban:5:32"],
+    "DE89370400440532013000 The money": ["iban:0:22"],
+    "to DE89 3704 0044 0532 0130 00 BIC COBADEFF": ["iban:3:30"],
     "my ssn is 123-45-6789": ["national_id:10:21"],
     "part 123-45-6789": [],
     "phone 555-123-4567": ["local_phone:6:18"],
