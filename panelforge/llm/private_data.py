@@ -106,10 +106,18 @@ def _cut(text: Column, kind: Kind) -> tuple[Column, Column]:
     return F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), F.split(text, kind.pattern, -1)
 
 
-def _counts(kind: Kind, match: Column, before: Column) -> Column:
+def _before(matches: Column, gaps: Column, k: Column) -> Column:
+    """The last ``NEAR`` characters before match ``k``, earlier matches included."""
+    first, n = F.greatest(k - NEAR, F.lit(0)) + 1, F.least(k, F.lit(NEAR))  # no match is empty
+    earlier = F.zip_with(F.slice(gaps, first, n), F.slice(matches, first, n), lambda gap, match: F.concat(F.right(gap, F.lit(NEAR)), match))
+    return F.right(F.concat(F.array_join(earlier, ""), F.get(gaps, k)), F.lit(NEAR))
+
+
+def _counts(kind: Kind, matches: Column, gaps: Column, k: Column) -> Column:
+    match = F.get(matches, k)
     if kind.score >= 1:
         return kind.valid(match)
-    near = F.lower(F.right(before, F.lit(NEAR))).rlike(kind.context)
+    near = F.lower(_before(matches, gaps, k)).rlike(kind.context)
     return kind.valid(match) & (F.lit(kind.score) + F.when(near, kind.bonus).otherwise(0.0) >= 1)
 
 
@@ -124,7 +132,7 @@ def find_kind(text: Column, kind: Kind) -> Column:
             span = F.array(F.struct(start.alias("start"), end.alias("end")))
             return F.struct(
                 end.alias("at"),
-                F.when(_counts(kind, F.get(matches, k), F.get(gaps, k)), F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"),
+                F.when(_counts(kind, matches, gaps, k), F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"),
             )
 
         begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
@@ -148,7 +156,7 @@ def replace_kind(text: Column, kind: Kind, by: Callable[[Column], Column]) -> Co
     def joined(matches: Column, gaps: Column) -> Column:
         def piece(gap: Column, k: Column) -> Column:
             match = F.get(matches, k)
-            return F.when(match.isNull(), gap).otherwise(F.concat(gap, F.when(_counts(kind, match, gap), by(match)).otherwise(match)))
+            return F.when(match.isNull(), gap).otherwise(F.concat(gap, F.when(_counts(kind, matches, gaps, k), by(match)).otherwise(match)))
 
         return F.array_join(F.transform(gaps, piece), "")
 

@@ -129,6 +129,8 @@ PRIVATE = {
     "part 123-45-6789": [],
     "phone 555-123-4567": ["local_phone:6:18"],
     "size 555-123-4567": [],
+    "phone 555-123-4567 or 555-987-6543": ["local_phone:6:18", "local_phone:22:34"],
+    "ssn 123-45-6789, 123-45-6780, 123-45-6781, 123-45-6782": ["national_id:4:15", "national_id:17:28", "national_id:30:41"],
 }
 
 
@@ -141,4 +143,5 @@ def test_private_data(spark, empty):
     assert rows[len(texts) - 2]["email"][0].end == 200_003 and not any(v for n, v in rows[len(texts) - 3].items() if n != "doc_id")
     masked = [r[0] for r in docs.orderBy("doc_id").select(mask_private_data(F.col("text"))).collect()]
     assert masked[3] == "ring <PHONE> now" and masked[1] == "at <IP> not 10.0.0.256" and masked[len(PRIVATE) + 1] is None
+    assert masked[list(PRIVATE).index("phone 555-123-4567 or 555-987-6543")] == "phone <LOCAL_PHONE> or <LOCAL_PHONE>"
     assert find_private_data(empty).count() == 0
