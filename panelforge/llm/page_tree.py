@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
 
-#: Comments, elements without readable text, tags, declarations.
+#: Comments, elements that hold no tags, other tags, declarations. Scripts and styles run to their end
+#: tag or the end of the page, as in browsers.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|head|title|template|noscript|svg|iframe|select|button|textarea|object|canvas)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<(?P<raw>script|style)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<(?P<plain>title|iframe|textarea)\b[^>]*+>[^<]*+(?:<(?!/?(?P=plain)\b)[^<]*+)*+</(?P=plain)\s*+>"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z!?][^>]*+>",
     re.I | re.S,
@@ -23,6 +26,8 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements without readable text.
+HIDDEN = frozenset("head title template noscript svg iframe select button textarea object canvas".split())
 #: Elements that an opening tag of the same group ends.
 ENDS = {t: g for g in (("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for t in g}
 #: What tag names, classes, ids and roles say about an element.
@@ -75,9 +80,48 @@ def hints_of(tag: str, rest: str) -> tuple[int, ...]:
     return tuple({k for w in words for k in GROUP_OF.get(w, ())})
 
 
+def hidden_ends(marks: list[tuple[str, bool]]) -> dict[int, tuple[int, bool]]:
+    """For each opening tag of a hidden element, the tag that ends it and whether that is its own end tag.
+
+    ``marks`` are the page's tags by name, and whether each is an end tag. Elements without an end tag
+    end with their parent, a head also where a block starts.
+    """
+    ends: dict[int, tuple[int, bool]] = {}
+    stack: list[tuple[str, int]] = []
+    opened: Counter[str] = Counter()
+
+    def close(k: int, own: bool) -> str:
+        tag, start = stack.pop()
+        opened[tag] -= 1
+        if tag in HIDDEN:
+            ends[start] = k, own
+        return tag
+
+    for k, (tag, end) in enumerate(marks):
+        if end:
+            while opened[tag] and close(k, stack[-1][0] == tag) != tag:
+                pass
+        elif tag and tag not in EMPTY:
+            if tag in BLOCKS and stack and stack[-1][0] == "head":
+                close(k, False)
+            stack.append((tag, k))
+            opened[tag] += 1
+    while stack:
+        close(len(marks), False)
+    return ends
+
+
 def parse(source: str) -> Page:
-    """Block elements as nodes; missing and stray end tags are repaired as browsers do for common cases."""
+    """Block elements as nodes; missing and stray end tags are repaired as browsers do for common cases.
+
+    The text of a hidden element is dropped up to its end tag. One that is left open hides no block.
+    """
     page, at, links, position = Page(), 0, 0, 0
+    found_tags = list(MARKUP.finditer(source))
+    marks = [((found["tag"] or "").lower(), bool(found["end"])) for found in found_tags]
+    ends = hidden_ends(marks) if any(tag in HIDDEN for tag, _ in marks) else {}
+    closed = left_open = -1  # the tags up to which text is hidden
+    in_head = False
     nodes, texts = page.nodes, page.texts
 
     def add(text: str) -> None:
@@ -88,12 +132,27 @@ def parse(source: str) -> Page:
             node.linked += len(text) * (links > 0)
             node.stops += text.count(".") + text.count(",")
 
-    for found in MARKUP.finditer(source):
-        add(source[position : found.start()])
-        position = found.end()
-        tag = (found["tag"] or "").lower()
+    for k, (found, (tag, end)) in enumerate(zip(found_tags, marks, strict=True)):
+        text, position = source[position : found.start()], found.end()
+        if k <= closed:
+            continue
+        if in_head and text.strip():  # readable text ends a head that is left open
+            left_open = -1
+        if k > left_open:
+            add(text)
+        if k in ends:
+            last, own = ends[k]
+            if own:
+                closed = last
+            elif not found["rest"].endswith("/"):
+                left_open, in_head = max(left_open, last), tag == "head"
+            continue
+        if tag in BLOCKS or k >= left_open:
+            left_open, in_head = -1, False
+        else:
+            continue
         if tag == "a":
-            links = 0 if found["end"] else 1
+            links = 0 if end else 1
         if tag not in BLOCKS:
             nodes[at].inline += bool(tag)
             if tag == "br":
@@ -101,7 +160,7 @@ def parse(source: str) -> Page:
             continue
         texts.append((at, None))
         links = 0
-        if found["end"]:
+        if end:
             up = at
             while up and nodes[up].tag != tag:
                 up = nodes[up].parent
@@ -112,7 +171,8 @@ def parse(source: str) -> Page:
         nodes[at].children += 1
         nodes.append(Node(at, nodes[at].depth + 1, nodes[at].children, tag, hints_of(tag, found["rest"] or "")))
         at = len(nodes) - 1
-    add(source[position:])
+    if left_open < 0 or in_head:
+        add(source[position:])
     return page
 
 

@@ -78,6 +78,23 @@ def test_main_text_of_odd_pages(spark, model):
     assert extract_main_text(rows.limit(0), model).count() == 0 and fit_page_model(rows.limit(0)) is None
 
 
+@pytest.mark.parametrize(
+    ("source", "text"),
+    [
+        ("<html><head><title>x</title><body><article>Story</article>", "Story"),
+        ("<html><head><title>x</title><meta name=a>Story <b>goes</b> on<p>More", "Story goes on\nMore"),
+        ("<head><title>x</head><body><p>Story", "Story"),
+        *[(f"<body><div><{t}>Label</div><p>Story</p><{t}>Label</{t}><p>More</p>", "Story\nMore") for t in ("button", "select", "object", "canvas", "iframe", "textarea", "noscript", "template", "svg")],
+        ("<body><button>Label<article>Story</article><button>Label</button></body>", "Story"),
+        ("<p>One <a href=x><svg><path></a> two <svg viewBox='0'/> three", "One two three"),
+        ("<p>One <button><div>Label</div></button> two<textarea></p><p></textarea> three", "One two three"),
+    ],
+)
+def test_open_elements_hide_no_other_text(source, text):
+    page = parse(source)
+    assert text_of(page, np.ones(len(page.nodes), dtype=bool)) == text
+
+
 def test_no_choice_contradicts_its_parent():
     page = parse("<div><section><p>a</p></section><p>b</p></div>")
     keep = kept_nodes(page, np.array([0.0, -3.0, -1.0, 9.0, -1.0]))
