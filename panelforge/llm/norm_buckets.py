@@ -32,12 +32,18 @@ def best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def near_in_coordinates(query: np.ndarray, bucket: np.ndarray, cosine: float) -> np.ndarray:
-    """Which unit vectors can reach the cosine with the unit query, judged by its largest coordinates."""
+    """Which unit vectors can reach the cosine with the unit query, judged by its largest coordinates.
+
+    The vectors that reach it form a cap around the query. A coordinate's range ends at the cap's edge,
+    or at 1 or -1 where the cap holds that end of the axis.
+    """
     fits = np.ones(len(bucket), dtype=bool)
     for f in np.argsort(-np.abs(query))[:FOCUS]:
         middle = query[f] * cosine
         width = np.sqrt(max(0.0, (1 - cosine * cosine) * (1 - query[f] ** 2))) + 1e-9
-        fits &= np.abs(bucket[:, f] - middle) <= width
+        low = -np.inf if query[f] <= -cosine else middle - width
+        high = np.inf if query[f] >= cosine else middle + width
+        fits &= (bucket[:, f] >= low) & (bucket[:, f] <= high)
     return fits
 
 

@@ -45,6 +45,19 @@ def test_pruning_loses_nothing(share):
     assert {(q, int(i)) for q, near, _ in got for i in near} == {(int(q), int(i)) for q, i in zip(*np.nonzero(products >= bounds[:, None]), strict=True)}
 
 
+@pytest.mark.parametrize("share", [0.8, 0.9, 0.99, 1.0])
+def test_pruning_keeps_vectors_near_an_axis(share):
+    """A query along an axis finds all vectors within the angle, those nearest to the axis included."""
+    rnd = np.random.default_rng(3)
+    axes = np.concatenate([np.eye(3), -np.eye(3)])
+    vectors = np.concatenate([axes * 100, np.round(100 * (np.repeat(axes, 40, axis=0) + rnd.normal(size=(240, 3)) * 0.3))])
+    vectors = vectors[np.argsort(-(vectors**2).sum(axis=1))]
+    products = axes @ vectors.T
+    bounds = share * np.sqrt((vectors[0] ** 2).sum()) * np.ones(6)
+    got = search_bucket(np.full(6, -1), axes, bounds, np.arange(len(vectors)), vectors, len(vectors))
+    assert {(q, int(i)) for q, near, _ in got for i in near} == {(int(q), int(i)) for q, i in zip(*np.nonzero(products >= bounds[:, None]), strict=True)}
+
+
 LINES = [f"Short line {k} of text" for k in range(40)]
 PROSE = [f"Sentence {k} is a longer piece of prose, with some commas, and goes on for a while. It ends & stops." for k in range(60)]
 
