@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelforge.llm.harmonic_packing import pack_harmonic
 from panelforge.llm.huffman_ids import read_token_file, write_token_file
 from panelforge.llm.merge_transducer import decode_tokens, encode_texts
 from panelforge.llm.norm_buckets import top_products
@@ -58,6 +59,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+def harmonic_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of at most 4096 tokens by length class, without padding."""
+    packed = pack_harmonic(read_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=2)
+    crc = F.crc32("token_ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", crc, F.col("document_tokens").alias("doc_tokens"), "sequence_id", "offset")
+
+
 def risk_controlled_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of every document, and whether it passes the base rule and the learned cutoffs."""
     return judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

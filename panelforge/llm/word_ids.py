@@ -1,6 +1,6 @@
 """Token ids of whole texts with one tokenizer call per distinct word.
 
-Byte-level BPE never joins characters across the start of " x", a space before a visible character.
+No tokenizer here joins characters across the start of " x", a space before a visible character.
 Texts are therefore cut at those places; each distinct piece is encoded once per worker and
 remembered, and the ids of the texts are gathered from that memo.
 """
@@ -10,17 +10,18 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from panelforge.llm.word_hashes import SPACES, hash_stretches
+from panelforge.llm.word_hashes import SPACES
 
 LED_WORD = re.compile(r"(?= \S)")
 MEMO_WORDS = 1_500_000
 JOINED = 1000
-HEAD = np.uint64(0x5851F42D4C957F2D)
+HEAD = np.int64(0x5851F42D4C957F2D)
 #: First bytes of UTF-8 characters that may be white space, besides ASCII.
 SPACE_LEADS = np.array([0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -31,7 +32,8 @@ EncodePieces = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 class WordIds:
     """Encodes slices of texts by ``encode_pieces``, remembering up to ``MEMO_WORDS`` pieces.
 
-    The memo knows pieces by 64-bit hashes, so it takes some 25 bytes a piece.
+    The memo knows pieces by Python's own 64-bit text hash, so it takes some 25 bytes a piece. That hash is
+    keyed, and unlike a polynomial one it has no known texts that clash.
     """
 
     def __init__(self, encode_pieces: EncodePieces):
@@ -39,17 +41,20 @@ class WordIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.keys, self.numbers = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int32)
+        self.keys, self.numbers = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int32)
         self.first, self.count, self.ids = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int32), np.empty(0, dtype=np.uint32)
 
-    def _numbers(self, words: pa.Array, hashes: np.ndarray, lead: str) -> np.ndarray:
+    def _numbers(self, words: list[str], lead: str) -> np.ndarray:
         """The memo's numbers of distinct words; new ones are encoded together."""
+        hashes = np.fromiter(map(hash, words), dtype=np.int64, count=len(words))
+        if not lead:
+            hashes = hashes ^ HEAD
         at = np.searchsorted(self.keys, hashes)
-        known = np.append(self.keys, np.uint64(0))[at] == hashes
+        known = np.append(self.keys, 0)[at] == hashes
         known[at == len(self.keys)] = False
         new = np.flatnonzero(~known)
         if len(new):
-            ids, counts = self.encode_pieces([lead + w for w in words.take(pa.array(new)).to_pylist()])
+            ids, counts = self.encode_pieces([lead + words[k] for k in new.tolist()])
             order = np.argsort(hashes[new])
             self.keys = np.insert(self.keys, at[new[order]], hashes[new[order]])
             self.numbers = np.insert(self.numbers, at[new[order]], len(self.first) + order)
@@ -62,7 +67,7 @@ class WordIds:
         """All ids of the texts, joined, and the place where each text starts, with the end."""
         if not len(texts):
             return np.empty(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
-        if len(self.keys) > MEMO_WORDS or len(self.ids) > 8 * MEMO_WORDS:
+        if len(self.first) > MEMO_WORDS or len(self.ids) > 8 * MEMO_WORDS:
             self._forget()
         parts = pc.split_pattern(texts, " ")
         cut = self._pieces(parts.flatten(), np.asarray(parts.offsets).astype(np.int64))
@@ -97,13 +102,12 @@ class WordIds:
             odd = np.flatnonzero(used & np.isin(first, SPACE_LEADS) | used & (first >= 0x1C) & (first < 0x20))
             if any(w[0].isspace() for w in words.take(pa.array(odd)).to_pylist()):
                 return None
-        hashes = hash_stretches(data, offsets[:-1], offsets[1:])
         of_word = np.zeros(len(words), dtype=np.int32)
         chosen = np.flatnonzero(used)
-        of_word[chosen] = self._numbers(words.take(pa.array(chosen)), hashes[chosen], " ")
+        of_word[chosen] = self._numbers(words.take(pa.array(chosen)).to_pylist(), " ")
         pieces = of_word[numbers]
         heads, back = np.unique(numbers[at[:-1]], return_inverse=True)
-        pieces[at[:-1]] = self._numbers(words.take(pa.array(heads)), hashes[heads] ^ HEAD, "")[back]
+        pieces[at[:-1]] = self._numbers(words.take(pa.array(heads)).to_pylist(), "")[back]
         return pieces, at
 
 
@@ -116,7 +120,7 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class FileTokenizer:
-    """A ``tokenizers`` JSON file of a byte-level BPE.
+    """A ``tokenizers`` JSON file of a byte-level BPE, or of one that drops white space.
 
     Strings of special tokens inside a text are ordinary text; no special token is added.
     """
@@ -132,17 +136,20 @@ class FileTokenizer:
         self.n_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=np.int64)
         for token, i in vocabulary.items():
             self.n_bytes[i] = sum(c in alphabet for c in token)
+        self.keeps_bytes = self.tokenizer.normalizer is None
         self.encode = WordIds(self.encode_pieces).encode
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Pieces that start with " x" join into longer texts without changing their ids, which saves a
-        call for each; token lengths tell where a piece ends."""
-        if pieces[0][:1] != " " or not all(p[0] == " " and p[1:2].strip() for p in pieces):
+        call for each; token lengths tell where a piece ends, if tokens keep the text's bytes."""
+        if not self.keeps_bytes or any(p[:1] != " " or p[1:2].isspace() or len(p) < 2 for p in pieces):
             found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            return np.array([i for ids in found for i in ids], dtype=np.uint32), np.array([*map(len, found)])
+            counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+            return np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(counts.sum())), counts
         joined = (["".join(pieces[k : k + JOINED])] for k in range(0, len(pieces), JOINED))
         ids = np.concatenate([self.tokenizer.encode_batch_fast(text, add_special_tokens=False)[0].ids for text in joined])
-        ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(p.encode()) for p in pieces])) + 1
+        sizes = np.asarray(pc.binary_length(pa.array(pieces)), dtype=np.int64)
+        ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum(sizes)) + 1
         return ids, np.diff(ends, prepend=0)
 
 

@@ -175,3 +175,24 @@ def test_tokens_that_cross_a_boundary():
     assert shares(ends, starts, stops, "first").tolist() == [2, 1, 0]
     assert shares(ends, starts, stops, "majority").tolist() == [1, 2, 0]
     assert np.allclose(shares(ends, starts, stops, "share"), [1.25, 0.75 + 2 / 3, 1 / 3])
+
+
+def test_words_with_equal_polynomial_hashes_keep_their_own_ids(tokenizers_dir):
+    """The Thue-Morse word and its mirror clash under every polynomial hash modulo 2**64."""
+    import os
+
+    import pyarrow as pa
+
+    from panelforge.llm.word_ids import FileTokenizer
+
+    word = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    mirror = word.translate(str.maketrans("ab", "ba"))
+    tokenizer = FileTokenizer(os.path.join(tokenizers_dir, "byte_bpe_50k.json"))
+    expected = [tokenizer.tokenizer.encode(f"x {w}", add_special_tokens=False).ids for w in (word, mirror)]
+    assert expected[0] != expected[1]
+    for texts in ([[f"x {word}", f"x {mirror}"]], [[f"x {word}"], [f"x {mirror}"]]):
+        found = []
+        for batch in texts:
+            ids, at = tokenizer.encode(pa.array(batch))
+            found += [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)]
+        assert found == expected
