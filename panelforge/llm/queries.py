@@ -23,6 +23,7 @@ from panelforge.llm.quality_rules import judge_documents
 from panelforge.llm.section_tokens import section_token_counts
 from panelforge.llm.shingle_forest import near_duplicates
 from panelforge.llm.tables import read_table
+from panelforge.llm.token_alignment import align_tokens
 from panelforge.session import work_dir
 
 GOOD_SCORE = 0.3
@@ -66,6 +67,11 @@ def harmonic_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packed.select("doc_id", "start", "length", crc, F.col("document_tokens").alias("doc_tokens"), "sequence_id", "offset")
 
 
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how common their links are."""
+    return align_tokens(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+
+
 def risk_controlled_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of every document, and whether it passes the base rule and the learned cutoffs."""
     return judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
