@@ -116,6 +116,7 @@ def unpack_bits(words: np.ndarray, starts: np.ndarray, counts: np.ndarray, table
 
 
 def _tokenised(docs: DataFrame, tokenizer_file: str, end_id: int | None, id_column: str, text_column: str) -> DataFrame:
+    """A row for each document (id, key, ids), and one for each task with the number of times it met each id."""
     # A fraction from the text breaks ties, so that repeated ids spread over the parts as well.
     tie = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(1 << 20)
     rows = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text")).withColumn(
@@ -124,12 +125,20 @@ def _tokenised(docs: DataFrame, tokenizer_file: str, end_id: int | None, id_colu
     id_type = rows.schema["id"].dataType.simpleString()
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = file_tokenizer(tokenizer_file)
+        tokenizer, total, schema = file_tokenizer(tokenizer_file), np.zeros(0, dtype=np.int64), None
         for batch in slices(batches, "text"):
             ids, at = with_end_id(*tokenizer.encode(batch.column("text")), end_id)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("key"), ids_column(ids, at)], names=["id", "key", "ids"])
+            more = np.bincount(ids, minlength=len(total))
+            more[: len(total)] += total
+            total = more
+            columns = [batch.column("id"), batch.column("key"), ids_column(ids, at), pa.nulls(len(batch), pa.binary())]
+            out = pa.RecordBatch.from_arrays(columns, names=["id", "key", "ids", "counts"])
+            schema = out.schema
+            yield out
+        if schema:
+            yield pa.RecordBatch.from_pylist([{"counts": total.astype("<i8").tobytes()}], schema=schema)
 
-    return rows.mapInArrow(tokenise, f"id {id_type}, key double, ids binary")
+    return rows.mapInArrow(tokenise, f"id {id_type}, key double, ids binary, counts binary")
 
 
 def _joined(batch: pa.RecordBatch, column: str, dtype: str) -> tuple[np.ndarray, np.ndarray]:
@@ -145,10 +154,11 @@ def _joined(batch: pa.RecordBatch, column: str, dtype: str) -> tuple[np.ndarray,
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, dtype=np.int64)
-    for batch in slices(batches, "ids"):
-        more = np.bincount(_joined(batch, "ids", "<u4")[0], minlength=len(total))
-        more[: len(total)] += total
-        total = more
+    for batch in batches:
+        for row in batch.column("counts").to_pylist():
+            more = np.frombuffer(row, dtype="<i8")
+            total, more = (total, more) if len(total) >= len(more) else (more.copy(), total)
+            total[: len(more)] += more
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["token_id", "n"])
 
@@ -168,9 +178,10 @@ def write_token_file(
     hash of their texts. Null texts are empty; each text is followed by ``end_id`` if one is given.
     """
     spark = docs.sparkSession
-    tokens = written(_tokenised(docs, tokenizer_file, end_id, id_column, text_column), "tokens")
+    stored = written(_tokenised(docs, tokenizer_file, end_id, id_column, text_column), "tokens")
+    tokens = stored.filter(F.col("counts").isNull()).drop("counts")
     # At most one row for each id of the vocabulary comes to the driver.
-    counts = tokens.select("ids").mapInArrow(_count, "token_id long, n long").groupBy("token_id").agg(F.sum("n").alias("n"))
+    counts = stored.select("counts").filter(F.col("counts").isNotNull()).mapInArrow(_count, "token_id long, n long").groupBy("token_id").agg(F.sum("n").alias("n"))
     pairs = np.array(sorted(map(tuple, counts.collect())), dtype=np.int64).reshape(-1, 2)
     lengths = code_lengths(pairs[:, 1], max_bits)
     codes = canonical_codes(lengths)
