@@ -29,12 +29,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.llm.tables import shuffle_width, slices, whole_text, written
-from panelforge.llm.word_ids import JOINED, byte_alphabet, file_tokenizer
+from panelforge.llm.word_ids import byte_alphabet, file_tokenizer
 
 #: White space at a text's end stays with the last stretch, as a space alone would be an empty text.
 STRETCH = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*(?:\s+\Z)?")
 MEMO_STRETCHES = 300_000
 RUN_RECORDS, RUN_DOCUMENTS = 2_000_000, 50_000
+JOINED = 1000
 RADIXES, FAN_IN, BLOCK = 32, 64, 1 << 16
 TASK_BITS = 33
 SPACE_MARK = "▁"

@@ -20,7 +20,11 @@ from panelforge.llm.word_hashes import SPACES
 
 LED_WORD = re.compile(r"(?= \S)")
 MEMO_WORDS = 1_500_000
-JOINED = 1000
+JOINED = 100
+#: Pieces that keep their ids in a longer text: any that start like " x", and where a tokenizer rewrites texts
+#: first, those of characters whose lower case is as long.
+LED_PIECE = re.compile(r" \S")
+LATIN_PIECE = re.compile(r" [!-~¡-ÿ][\n!-~¡-ÿ]*\Z")
 HEAD = np.int64(0x5851F42D4C957F2D)
 #: First bytes of UTF-8 characters that may be white space, besides ASCII.
 SPACE_LEADS = np.array([0xC2, 0xE1, 0xE2, 0xE3])
@@ -131,24 +135,42 @@ class FileTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.keeps_bytes = self.tokenizer.normalizer is None
+        self.plain = LED_PIECE if self.keeps_bytes else LATIN_PIECE
         vocabulary, alphabet = self.tokenizer.get_vocab(with_added_tokens=False), byte_alphabet()
+        word_end = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
         #: Length in bytes of each token.
         self.n_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=np.int64)
         for token, i in vocabulary.items():
-            self.n_bytes[i] = sum(c in alphabet for c in token)
-        self.keeps_bytes = self.tokenizer.normalizer is None
+            self.n_bytes[i] = sum(c in alphabet for c in token.removesuffix(word_end))
         self.encode = WordIds(self.encode_pieces).encode
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces that start with " x" join into longer texts without changing their ids, which saves a
-        call for each; token lengths tell where a piece ends, if tokens keep the text's bytes."""
-        if not self.keeps_bytes or any(p[:1] != " " or p[1:2].isspace() or len(p) < 2 for p in pieces):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-            return np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(counts.sum())), counts
-        joined = (["".join(pieces[k : k + JOINED])] for k in range(0, len(pieces), JOINED))
-        ids = np.concatenate([self.tokenizer.encode_batch_fast(text, add_special_tokens=False)[0].ids for text in joined])
+        """Most pieces join into longer texts without changing their ids, which saves a call for each; token
+        lengths then tell where a piece ends."""
+        joins = np.fromiter(map(bool, map(self.plain.match, pieces)), dtype=bool, count=len(pieces))
+        if joins.all():
+            return self._encode_joined(pieces)
+        if not joins.any():
+            return self._encode_each(pieces)
+        order = np.argsort(~joins, kind="stable")
+        n, ordered = int(joins.sum()), [pieces[k] for k in order.tolist()]
+        ids, counts = (np.concatenate(c) for c in zip(self._encode_joined(ordered[:n]), self._encode_each(ordered[n:]), strict=True))
+        first, size = np.empty(len(pieces), dtype=np.int64), np.empty(len(pieces), dtype=np.int64)
+        first[order], size[order] = np.cumsum(counts) - counts, counts
+        return ids[np.repeat(first - np.cumsum(size) + size, size) + np.arange(len(ids))], size
+
+    def _encode_each(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        return np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(counts.sum())), counts
+
+    def _encode_joined(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        joined = ["".join(pieces[k : k + JOINED]) for k in range(0, len(pieces), JOINED)]
+        ids = np.concatenate([np.array(self.tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids, dtype=np.uint32) for t in joined])
         sizes = np.asarray(pc.binary_length(pa.array(pieces)), dtype=np.int64)
+        if not self.keeps_bytes:
+            sizes = sizes - np.asarray(pc.count_substring_regex(pa.array(pieces), "[ \n]"), dtype=np.int64)
         ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum(sizes)) + 1
         return ids, np.diff(ends, prepend=0)
 

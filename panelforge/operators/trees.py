@@ -80,23 +80,31 @@ def drawn_features(paths: np.ndarray, seed: int, tree: int, features: int, n: in
 def _best_cut(bins: np.ndarray, node: np.ndarray, sums: np.ndarray, totals: np.ndarray, min_leaf: int) -> tuple[np.ndarray, np.ndarray]:
     """Score and last left bin of each node's best cut of one feature; -1 where there is none.
 
-    The score is the part of the squares that the two means explain; the lowest of equal cuts wins.
+    Rows stand in order of their nodes. ``sums`` and ``totals`` have a line for the weights and one for each
+    target. The score is the part of the squares that the two means explain; the lowest of equal cuts wins.
     """
+    n_nodes = totals.shape[1]
     order = np.argsort(bins, kind="stable")
-    order = order[np.argsort(node[order].astype(np.uint16) if len(totals) < 1 << 16 else node[order], kind="stable")]
-    of, cut = node, bins[order]  # rows stand in order of their nodes
-    upto = np.cumsum(sums[order], axis=0)
+    order = order[np.argsort(node[order].astype(np.uint16) if n_nodes < 1 << 16 else node[order], kind="stable")]
+    of, cut = node, bins[order]
     last = np.flatnonzero((cut[1:] != cut[:-1]) & (of[1:] == of[:-1]))  # of each bin but a node's highest
     of, cut = of[last], cut[last]
-    ends = np.cumsum(np.bincount(node, minlength=len(totals)))
-    before = np.vstack([np.zeros(upto.shape[1]), upto[ends[:-1] - 1]])
-    left = upto[last] - before[of]
-    right = totals[of] - left
-    score = np.einsum("ij,ij->i", left[:, 1:], left[:, 1:]) / left[:, 0] + np.einsum("ij,ij->i", right[:, 1:], right[:, 1:]) / right[:, 0]
+    ends = np.cumsum(np.bincount(node, minlength=n_nodes))
+    sides, squares = [], np.zeros((2, len(of)))
+    for line, total in zip(sums, totals, strict=True):
+        upto = np.cumsum(line.take(order))
+        left = upto.take(last) - np.append(0.0, upto[ends[:-1] - 1]).take(of)
+        right = total.take(of) - left
+        if sides:
+            squares[0] += left * left
+            squares[1] += right * right
+        else:
+            sides = [left, right]  # weights
+    score = squares[0] / sides[0] + squares[1] / sides[1]
     if min_leaf > 1:
-        score[np.minimum(left[:, 0], right[:, 0]) < min_leaf] = -1
-    best, at = np.full(len(totals), -1.0), np.zeros(len(totals), dtype=np.int64)
-    start = np.searchsorted(of, np.arange(len(totals) + 1))
+        score[np.minimum(*sides) < min_leaf] = -1
+    best, at = np.full(n_nodes, -1.0), np.zeros(n_nodes, dtype=np.int64)
+    start = np.searchsorted(of, np.arange(n_nodes + 1))
     some = np.flatnonzero(np.diff(start))
     if len(some):
         best[some] = np.maximum.reduceat(score, start[some])
@@ -111,22 +119,22 @@ def grow_tree(bins: np.ndarray, targets: np.ndarray, rows: np.ndarray, seed: int
     if not weights.any():
         weights[:] = 1
     active = np.flatnonzero(weights)
-    sums = np.column_stack([weights, weights[:, None] * targets])[active].astype(np.float64)
+    sums = np.vstack([weights, weights * targets.T])[:, active].astype(np.float64)
     bins = bins[active]
     node, paths = np.zeros(len(active), dtype=np.int64), np.ones(1, dtype=np.int64)
     levels, placed = [], 1
     for depth in range(growth.depth + 1):
-        totals = np.add.reduceat(sums, np.searchsorted(node, np.arange(len(paths))), axis=0)
-        value = np.rint(totals[:, 1:] / totals[:, :1] * (STEPS / UNIT)).astype(np.int32)
-        own = np.einsum("ij,ij->i", totals[:, 1:], totals[:, 1:]) / totals[:, 0]
+        totals = np.add.reduceat(sums, np.searchsorted(node, np.arange(len(paths))), axis=1)
+        value = np.rint(totals[1:] / totals[0] * (STEPS / UNIT)).astype(np.int32).T
+        own = (totals[1:] ** 2).sum(axis=0) / totals[0]
         best, feature, split = own * (1 + 1e-12), np.full(len(paths), -1, dtype=np.int64), np.zeros(len(paths), dtype=np.int64)
-        whole = np.flatnonzero((totals[:, 0] >= 2 * growth.min_leaf) & (np.bincount(node) > 1))  # may be cut
+        whole = np.flatnonzero((totals[0] >= 2 * growth.min_leaf) & (np.bincount(node) > 1))  # may be cut
         if depth < growth.depth and len(whole):
             offered = drawn_features(paths[whole], seed, tree, bins.shape[1], growth.per_split or bins.shape[1])
             place = np.full(len(paths), -1)
             place[whole] = np.arange(len(whole))
             rest = np.flatnonzero(place[node] >= 0)
-            of, held, amounts, n = place[node[rest]], bins[rest], sums[rest], totals[whole]
+            of, held, amounts, n = place[node[rest]], bins[rest], sums[:, rest], totals[:, whole]
             for k in range(offered.shape[1]):
                 score, cut = _best_cut(held[np.arange(len(of)), offered[of, k]], of, amounts, n, growth.min_leaf)
                 better = np.flatnonzero(score > best[whole])
@@ -139,11 +147,11 @@ def grow_tree(bins: np.ndarray, targets: np.ndarray, rows: np.ndarray, seed: int
         if not len(cuts):
             break
         stays = np.flatnonzero(feature[node] >= 0)
-        node, bins, sums = node[stays], bins[stays], sums[stays]
+        node, bins, sums = node[stays], bins[stays], sums[:, stays]
         right = bins[np.arange(len(node)), feature[node]] > split[node]
         below = 2 * np.searchsorted(cuts, node) + right
         order = np.argsort(below, kind="stable")
-        node, bins, sums = below[order], bins[order], sums[order]
+        node, bins, sums = below[order], bins[order], sums[:, order]
         paths = (2 * paths[cuts][:, None] + [0, 1]).ravel()
     feature, split, child, value = (np.concatenate(c) for c in zip(*levels, strict=True))
     return Tree(feature.astype(np.int16), split.astype(np.uint8), child.astype(np.int32), value)
