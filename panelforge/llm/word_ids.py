@@ -48,24 +48,28 @@ class WordIds:
         self.keys, self.numbers = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int32)
         self.first, self.count, self.ids = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int32), np.empty(0, dtype=np.uint32)
 
-    def _numbers(self, words: list[str], lead: str) -> np.ndarray:
+    def _numbers(self, words: pa.Array, lead: str) -> np.ndarray:
         """The memo's numbers of distinct words; new ones are encoded together."""
-        hashes = np.fromiter(map(hash, words), dtype=np.int64, count=len(words))
+        texts = words.to_numpy(zero_copy_only=False)  # several times faster than to_pylist
+        hashes = np.fromiter(map(hash, texts), dtype=np.int64, count=len(texts))
         if not lead:
             hashes = hashes ^ HEAD
+        order = np.argsort(hashes)  # neighbours are then found near each other
+        hashes = hashes[order]
         at = np.searchsorted(self.keys, hashes)
         known = np.append(self.keys, 0)[at] == hashes
         known[at == len(self.keys)] = False
+        found = np.empty(len(texts), dtype=np.int32)
+        found[order[known]] = self.numbers[at[known]]
         new = np.flatnonzero(~known)
         if len(new):
-            ids, counts = self.encode_pieces([lead + words[k] for k in new.tolist()])
-            order = np.argsort(hashes[new])
-            self.keys = np.insert(self.keys, at[new[order]], hashes[new[order]])
-            self.numbers = np.insert(self.numbers, at[new[order]], len(self.first) + order)
+            ids, counts = self.encode_pieces([lead + w for w in texts[order[new]]])
+            fresh = np.arange(len(self.first), len(self.first) + len(new))
+            found[order[new]] = fresh
+            self.keys, self.numbers = np.insert(self.keys, at[new], hashes[new]), np.insert(self.numbers, at[new], fresh)
             self.first = np.append(self.first, len(self.ids) + np.cumsum(counts) - counts)
             self.count, self.ids = np.append(self.count, counts.astype(np.int32)), np.append(self.ids, ids.astype(np.uint32))
-            at = np.searchsorted(self.keys, hashes)
-        return self.numbers[at]
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, joined, and the place where each text starts, with the end."""
@@ -108,10 +112,10 @@ class WordIds:
                 return None
         of_word = np.zeros(len(words), dtype=np.int32)
         chosen = np.flatnonzero(used)
-        of_word[chosen] = self._numbers(words.take(pa.array(chosen)).to_pylist(), " ")
+        of_word[chosen] = self._numbers(words.take(pa.array(chosen)), " ")
         pieces = of_word[numbers]
         heads, back = np.unique(numbers[at[:-1]], return_inverse=True)
-        pieces[at[:-1]] = self._numbers(words.take(pa.array(heads)).to_pylist(), "")[back]
+        pieces[at[:-1]] = self._numbers(words.take(pa.array(heads)), "")[back]
         return pieces, at
 
 
