@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelforge import presets
 from panelforge.plans import feeds, panel
+from panelforge.session import stored
 from panelforge.sources.tables import read_table
 
 
@@ -42,12 +43,12 @@ def team_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_panel(spark: SparkSession, folder: str) -> DataFrame:
-    union = season_union(spark, folder)
-    return panel.build_player_panel(union, dimension(spark, folder), panel.team_codes(union))
+    return panel_with_codes(spark, folder)[0]
 
 
 def panel_with_codes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    union = season_union(spark, folder)
+    """The panel and its team codes. The cleaned feeds are stored first, as both read them."""
+    union = stored(season_union(spark, folder), "season-union")
     codes = panel.team_codes(union)
     return panel.build_player_panel(union, dimension(spark, folder), codes), codes
 

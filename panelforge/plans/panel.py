@@ -20,6 +20,7 @@ from panelforge.functions.columns import height_inches, roster_status_code, vali
 from panelforge.operators.cleaning import fill_mean, truncate_columns
 from panelforge.operators.relational import encode_labels, label_codes
 from panelforge.operators.windows import number_within
+from panelforge.session import stored
 
 DIMENSION_ZERO_LIMIT = 2
 
@@ -76,11 +77,15 @@ SEQ_TIEBREAK = [c for c in presets.PANEL_COLUMNS if c not in ("Year", "Player",
 
 
 def build_player_panel(union: DataFrame, dimension: DataFrame, codes: DataFrame | None = None) -> DataFrame:
-    """The panel: coded teams, attached dimension, mean-filled gaps and ``seq`` per player-season."""
+    """The panel: coded teams, attached dimension, mean-filled gaps and ``seq`` per player-season.
+
+    The joined rows are stored once; means, group sizes and the panel itself read them from there.
+    """
     codes = codes if codes is not None else team_codes(union)
     coded = encode_labels(union, "Tm", codes)
     joined = attach_dimension(coded, dimension)
     joined = joined.withColumns({c: F.col(c).cast("double") for c in presets.DIMENSION_ATTRIBUTES})
+    joined = stored(joined, "joined-seasons")
     fill_cols = presets.STAT_COLUMNS + presets.DIMENSION_ATTRIBUTES
     means = joined.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in fill_cols]).first()
     filled = joined.withColumns(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -85,6 +85,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The table written once to a fresh folder of the shared work folder and read back, so that several
+    steps can read it without computing it again."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def finished_folders(spark: SparkSession, folder: str) -> list[str]:
     """Paths of the tables directly below ``folder`` whose write completed, by name: Spark leaves
     ``_SUCCESS`` only after every task of a write has committed."""
