@@ -184,9 +184,18 @@ def find_private_data(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
 
 def mask_private_data(text: Column) -> Column:
-    """The text with each confirmed span replaced by its kind, as in ``<EMAIL>``."""
-    for kind in (*BASE, *MORE):
-        text = replace_kind(text, kind, lambda m, name=kind.name: F.lit(f"<{name.upper()}>"))
+    """The text with each confirmed span replaced by its kind, as in ``<EMAIL>``.
+
+    Until all kinds are found, a noncharacter (U+FDD0 onwards) stands for each span, as the name of a kind
+    would count as a context word for the next one. Noncharacters of the text itself are dropped.
+    """
+    kinds = (*BASE, *MORE)
+    marks = [chr(0xFDD0 + k) for k in range(len(kinds))]
+    text = F.translate(text, "".join(marks), "")
+    for kind, mark in zip(kinds, marks, strict=True):
+        text = replace_kind(text, kind, lambda m, mark=mark: F.lit(mark))
+    for kind, mark in zip(kinds, marks, strict=True):
+        text = F.replace(text, F.lit(mark), F.lit(f"<{kind.name.upper()}>"))
     return text
 
 

@@ -145,3 +145,10 @@ def test_private_data(spark, empty):
     assert masked[3] == "ring <PHONE> now" and masked[1] == "at <IP> not 10.0.0.256" and masked[len(PRIVATE) + 1] is None
     assert masked[list(PRIVATE).index("phone 555-123-4567 or 555-987-6543")] == "phone <LOCAL_PHONE> or <LOCAL_PHONE>"
     assert find_private_data(empty).count() == 0
+
+
+def test_a_masked_number_is_no_context_for_the_next(spark):
+    text = "ring +1 (499) 555-6503, part 555-123-4567"  # made up for the test
+    rows = spark.createDataFrame([(text,), ("a \ufdd0 b",), (None,), ("",)], "text string")
+    masked = [r[0] for r in rows.select(mask_private_data(F.col("text"))).collect()]
+    assert masked == ["ring <PHONE>, part 555-123-4567", "a  b", None, ""]
