@@ -105,6 +105,19 @@ def finished_folders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(p.toString() for p in found if fs.exists(path(p, "_SUCCESS")))
 
 
+def publish_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its public name in one step; raises an error if that name is taken.
+
+    HDFS does this atomically. Object stores without an atomic rename need a single writer.
+    """
+    jvm, hadoop = spark.sparkContext._jvm, spark.sparkContext._jvm.org.apache.hadoop.fs
+    old, new = hadoop.Path(source), hadoop.Path(target)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    files = hadoop.FileContext.getFileContext(new.getFileSystem(conf).getUri(), conf)
+    files.mkdir(new.getParent(), hadoop.permission.FsPermission.getDirDefault(), True)
+    files.rename(old, new, spark.sparkContext._gateway.new_array(getattr(jvm, "org.apache.hadoop.fs.Options$Rename"), 0))
+
+
 def input_state(spark: SparkSession, paths: list[str]) -> str:
     """Names, sizes and modification times of all files below the paths, as text."""
     path, lines = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, []

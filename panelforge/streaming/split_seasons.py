@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from panelforge.plans import feeds
-from panelforge.session import finished_folders
+from panelforge.session import finished_folders, publish_folder
 from panelforge.sources.tables import SPLIT_SEASONS, nan_to_null
 
 OLDEST_DELIVERY = "36500d"
@@ -74,7 +74,8 @@ def merge_deliveries(spark: SparkSession, deliveries: DataFrame, table: str) ->
     if manifest is not None:
         kept = manifest.alias("m").join(names.alias("n"), F.col("m.file_name").eqNullSafe(F.col("n.file_name")), "left_anti")
         names = kept.unionByName(names)
-    names.write.mode("errorifexists").parquet(f"{table}/manifests/{number + 1:012d}")
+    names.write.parquet(f"{table}/attempts/{delivery}")
+    publish_folder(spark, f"{table}/attempts/{delivery}", f"{table}/manifests/{number + 1:012d}")
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:

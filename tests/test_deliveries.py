@@ -93,3 +93,17 @@ def test_sorted_panel_reads_back_in_order(spark, data_dir):
 def test_names_lose_stars_before_spaces(spark):
     names = spark.createDataFrame([("Jo Li*",), ("Jo Li* ",), ("  jo   LI",)], "name string")
     assert [r[0] for r in names.select(loose_name("name")).collect()] == ["jo li", "jo li*", "jo li"]
+
+
+def test_of_two_merges_at_once_one_fails(spark, lines, monkeypatch):
+    table = work_dir(spark, "merge-race")
+    stream.merge_deliveries(spark, lines, table)
+    seen_by_both = stream._manifest(spark, table)
+    stream.merge_deliveries(spark, lines.limit(3), table)
+    after = stream.read_merged(spark, table).count()
+    with monkeypatch.context() as patch:
+        patch.setattr(stream, "_manifest", lambda *_: seen_by_both)
+        with pytest.raises(Exception, match="(?i)exist"):
+            stream.merge_deliveries(spark, lines, table)
+    assert stream.read_merged(spark, table).count() == after
+    stream.merge_deliveries(spark, lines, table)  # and can be repeated
