@@ -97,7 +97,7 @@ def made_page(rnd: random.Random, prose: list[str], lines: list[str]) -> str:
 def fit_page_model(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", sample: int = SAMPLE) -> BoostedTrees | None:
     """Trees learned from ``LAYOUTS`` made pages with texts of at most ``sample`` given pages, chosen by
     a hash of their ids. None if these pages hold no text."""
-    rows = pages.select(F.col(id_column).alias("id"), F.substring(whole_text(html_column), 1, 20_000).alias("html"))
+    rows = pages.select(F.col(id_column).alias("id"), whole_text(html_column).alias("html"))
     # Ids are chosen first, so that no task sends pages that others outrank.
     ids = rows.select("id").filter("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(sample)
     chosen = rows.join(F.broadcast(ids), "id").limit(sample).collect()

@@ -22,8 +22,7 @@ PASSAGE = 512
 GROUPS = ("\n", " \t", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".", ",;:", "!?", "|", "*", "#$%&", "<>/=\\", "'\"`()[]{}", "-_+~^@")
 N_GROUPS = 16
 N_FEATURES = N_GROUPS * N_GROUPS + 3
-MAX_TRAINING_DOCS = 4000
-MAX_TRAINING_PASSAGES = 24
+MAX_TRAINING_DOCS = 3000
 
 
 def _group_of_bytes() -> np.ndarray:
@@ -134,7 +133,7 @@ def fit_quality(
     docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", max_docs: int = MAX_TRAINING_DOCS
 ) -> AttentionModel:
     """Learn from at most ``max_docs`` labelled documents outside the held-out fifth, chosen by a hash
-    of their ids; of a long document ``MAX_TRAINING_PASSAGES`` passages at equal distances are used.
+    of their ids, with all their passages.
 
     Null, repeated or contradicting labels don't count. With fewer than two classes every document
     scores 0.5.
@@ -147,10 +146,7 @@ def fit_quality(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             features, at = passage_features(hash_words(batch.column("text")))
-            bags = []
-            for a, b in zip(at, at[1:], strict=False):
-                take = np.unique(np.linspace(a, b - 1, min(b - a, MAX_TRAINING_PASSAGES)).astype(int))
-                bags.append(features[take].tobytes())
+            bags = [features[a:b].tobytes() for a, b in zip(at, at[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("y"), pa.array(bags, type=pa.binary())], names=["id", "y", "bag"])
 
     id_type, y_type = (rows.schema[c].dataType.simpleString() for c in ("id", "y"))
