@@ -144,7 +144,7 @@ def pack(pieces: DataFrame, limits: Limits | None = None, length_column: str = "
     limits = limits or Limits()
     spark = pieces.sparkSession
     kept = pieces.drop("sequence_id", "offset")
-    stored = written(kept.withColumns({"__length": F.col(length_column).cast("long"), "__block": F.spark_partition_id()}), "pieces")
+    stored = written(kept.withColumns({"__length": F.col(length_column).cast("long"), "__block": F.spark_partition_id(), "__place": F.monotonically_increasing_id()}), "pieces")
     counts = stored.groupBy("__length", "__block").agg(F.count(F.lit(1)).alias("__n"))
     histogram = {r[0]: r[1] for r in counts.groupBy("__length").agg(F.sum("__n")).collect()}  # one row per length
     slots = [vars(slot) for slot in best_fit(histogram, limits)]
@@ -152,11 +152,12 @@ def pack(pieces: DataFrame, limits: Limits | None = None, length_column: str = "
     by_length = spark.createDataFrame(slots, fields).groupBy(F.col("length").alias("__length")).agg(
         F.sort_array(F.collect_list(F.struct("first_rank", "first_bin", "bins", "offset"))).alias("__slots")
     )
-    # A rank within a block and length, plus the pieces of that length in the blocks before it.
+    # A rank within a block and length, plus the pieces of that length in the blocks before it. It follows stored
+    # numbers, so a task that runs again after the loss of an executor gives every piece the same place.
     before = F.sum("__n").over(Window.partitionBy("__length").orderBy("__block")) - F.col("__n")
     blocks = counts.select("__length", "__block", before.alias("__before"))
     ranked = stored.withColumn(
-        "__rank", F.row_number().over(Window.partitionBy("__length", "__block").orderBy(F.lit(0))) - F.lit(1)
+        "__rank", F.row_number().over(Window.partitionBy("__length", "__block").orderBy("__place")) - F.lit(1)
     ).join(blocks, ["__length", "__block"])
     rank = F.col("__rank") + F.col("__before")
     # At most a few slots for each possible length, so the broadcast has a fixed bound.

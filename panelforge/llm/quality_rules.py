@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs are chosen by a controlled risk of rejecting good documents.
 
-Each rule compares one measure of a document with a cutoff. Cutoffs are tested on labelled documents:
-going from the laxest to the strictest, a cutoff is accepted while an exact binomial test shows that
-it rejects at most its share of the allowed fraction of good documents. The tests of all rules and
-strata share one error probability, so with probability 1 - ``error`` no stratum loses more than
+Each rule compares one measure of a document with a cutoff. The cutoffs of all rules are made stricter
+together, along one path that is set beforehand. On labelled documents, a step of the path is accepted
+while an exact binomial test shows that all rules together reject at most the allowed fraction of good
+documents. The path ends at the first step that fails, so its tests need no correction among themselves;
+the strata share one error probability. So with probability 1 - ``error`` no stratum loses more than
 ``risk`` of its good documents. A stratum with too few labels to show that keeps everything.
 """
 
@@ -11,6 +12,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -163,13 +166,20 @@ def good_documents(labels: DataFrame, id_column: str) -> DataFrame:
     return labels.groupBy(id_column).agg(F.min("quality").alias("quality")).filter("quality = 1").select(id_column)
 
 
+def cutoff_path(cutoffs: Mapping[str, Sequence[float]] = CUTOFFS) -> list[dict[str, float]]:
+    """Sets of one cutoff for each rule, from the laxest to the strictest; short grids repeat cutoffs."""
+    steps = max(len(grid) for grid in cutoffs.values())
+    return [{rule: grid[k * len(grid) // steps] for rule, grid in cutoffs.items()} for k in range(steps)]
+
+
 def fit_cutoffs(measured: DataFrame, cutoffs: Mapping[str, Sequence[float]] = CUTOFFS, risk: float = 0.02, error: float = 0.05) -> dict[str, dict[str, float]]:
     """Cutoffs by stratum and rule, from the measures of good documents; one row a stratum is collected."""
-    above = {f"{rule}:{k}": F.count_if(F.col(rule) > c) for rule, grid in cutoffs.items() for k, c in enumerate(grid)}
-    counts = measured.groupBy("stratum").agg(F.count(F.lit(1)).alias("good"), *[c.alias(name) for name, c in above.items()])
-    found = {r["stratum"]: r.asDict() for r in counts.collect()}
-    rejected = {s: {rule: [r[f"{rule}:{k}"] for k in range(len(grid))] for rule, grid in cutoffs.items()} for s, r in found.items()}
-    return choose_cutoffs(rejected, {s: r["good"] for s, r in found.items()}, cutoffs, risk, error)
+    path = cutoff_path(cutoffs)
+    rejected = [reduce(or_, [F.col(rule) > c for rule, c in step.items()]) for step in path]
+    counts = measured.groupBy("stratum").agg(F.count(F.lit(1)), *[F.count_if(r) for r in rejected]).collect()
+    good, found = {r[0]: r[1] for r in counts}, {r[0]: {"step": r[2:]} for r in counts}
+    chosen = choose_cutoffs(found, good, {"step": range(len(path))}, risk, error)
+    return {stratum: path[last["step"]] if last else {} for stratum, last in chosen.items()}
 
 
 def _measured(docs: DataFrame, id_column: str, text_column: str, stratum: Column) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelforge.llm.passage_attention import fit_quality, score_quality
 from panelforge.llm.private_data import find_private_data, mask_private_data
-from panelforge.llm.quality_rules import at_most, choose_cutoffs, judge_documents, keep_good_documents
+from panelforge.llm.quality_rules import at_most, choose_cutoffs, fit_cutoffs, judge_documents, keep_good_documents
 from panelforge.llm.shingle_forest import drop_near_duplicates, near_duplicates, prefix_length
 from tests.llm.conftest import prose
 
@@ -65,6 +66,25 @@ def test_cutoffs_respect_the_risk():
     assert choose_cutoffs({"a": {"rule": [0, 0, 0]}}, {"a": 50}, grid, risk=0.01) == {"a": {}}
 
 
+def test_all_rules_share_one_risk(spark):
+    grids = {"a": (0.8, 0.5), "b": (0.9, 0.6)}
+    # Of the stratum "two", each rule's second cutoff rejects 1.2 % of the good documents, and both 2.4 %.
+    rows = [("few", 0.0, 0.0)] * 200 + [("one", 0.0, 0.0)] * 320
+    rows += [("two", 0.7 if k < 36 else 0.0, 0.7 if 36 <= k < 72 else 0.0) for k in range(3000)]
+    chosen = fit_cutoffs(spark.createDataFrame(rows, "stratum string, a double, b double"), grids)
+    assert chosen == {"few": {}, "one": {"a": 0.5, "b": 0.6}, "two": {"a": 0.8, "b": 0.9}}
+
+
+def test_too_strict_cutoffs_are_rarely_accepted():
+    random = np.random.default_rng(4)
+    wrong = 0
+    for _ in range(2000):  # the second step really rejects 2.1 % of good documents
+        lost = random.multinomial(600, [0.001, 0.02, 0.979])
+        chosen = choose_cutoffs({"s": {"step": [lost[0], lost[0] + lost[1]]}}, {"s": 600}, {"step": (0, 1)})
+        wrong += chosen["s"].get("step") == 1
+    assert wrong <= 0.05 * 2000
+
+
 def test_classifier_separates_held_out_rows(spark):
     good = [(k, prose(k, 60 + k % 90), 1) for k in range(260)]
     bad = [(1000 + k, re.sub(r" ", "*** ", prose(k, 60)), 0) for k in range(130)]
