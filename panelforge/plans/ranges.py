@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelforge.operators.moments import grouped_gram
 from panelforge.plans.careers import CARRIED, STATS, change_model
+from panelforge.session import stored
 
 #: Errors are kept to this many decimals, so that exact quantiles need only a bounded table of distinct values.
 DECIMALS = 2
@@ -26,10 +27,11 @@ def forecast_ranges(lines: DataFrame, years: Sequence[int], outside: float = 0.1
     """
     spark = lines.sparkSession
     career = Window.partitionBy("person_id").orderBy("Year")
-    known = lines.dropna(subset=STATS).select(
+    pairs = lines.dropna(subset=STATS).select(
         "person_id", "Year", *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in CARRIED],
         F.lead("Year").over(career).alias("season"), *[F.lead(c).over(career).cast("double").alias(f"next_{c}") for c in STATS],
     )
+    known = stored(pairs, "lines-with-next")
     changes = [(F.col(f"next_{c}") - F.col(c)).alias(f"change_{c}") for c in STATS]
     grams = grouped_gram(known.filter("season IS NOT NULL").select("season", F.lit(1.0).alias("one"), *CARRIED, *changes), "season")
     models = []
@@ -48,7 +50,7 @@ def forecast_ranges(lines: DataFrame, years: Sequence[int], outside: float = 0.1
     def long(condition) -> DataFrame:
         return known.join(fitted, condition).select("model_year", "person_id", "Year", F.inline(F.array(*entries)))
 
-    past = long(F.col("season") <= F.col("model_year"))
+    past = stored(long(F.col("season") <= F.col("model_year")), "past-forecasts")
     group = ["model_year", "target"]
     steps = [k / LEVELS for k in range(1, LEVELS)]
     borders = F.broadcast(past.groupBy(*group).agg(F.percentile(F.round("forecast", DECIMALS), steps).alias("borders")))
