@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelforge.llm.norm_buckets import search_bucket, top_products
+from panelforge.llm.norm_buckets import BestVectors, search_bucket, top_products
 from panelforge.llm.page_text import MARK, extract_main_text, fit_page_model, made_page
 from panelforge.llm.page_tree import kept_nodes, node_features, parse, text_of
 
@@ -32,6 +32,19 @@ def test_top_products(spark):
     assert top_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_block_of_queries_keeps_only_its_best_over_all_buckets():
+    """Lists stay as long as asked for, however many buckets pass by."""
+    rnd = np.random.default_rng(5)
+    vectors = np.round(rnd.normal(size=(400, 4)) * 20)
+    vectors = vectors[np.argsort(-(vectors**2).sum(axis=1))]
+    found = BestVectors(np.arange(30), vectors[:30], np.full(30, -np.inf), 7)
+    for at in range(0, 400, 50):
+        found.meet(np.arange(at, at + 50), vectors[at : at + 50])
+    for q, products in enumerate(vectors[:30] @ vectors.T):
+        others = sorted((-s, i) for i, s in enumerate(products) if i != q)[:7]
+        assert sorted(zip((-found.lists[q][1]).tolist(), found.lists[q][0].tolist(), strict=True)) == others
+
+
 @pytest.mark.parametrize("share", [0.0, 0.5, 0.85, 0.99, 1.0])
 def test_pruning_loses_nothing(share):
     """Whatever the bound, a bucket returns just the products that reach it."""
