@@ -40,7 +40,8 @@ def link_names(typed: DataFrame, known: DataFrame) -> DataFrame:
     parts = int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = typed.select(F.col("name").alias("typed")).dropna().repartition(parts, "typed").distinct()
     choices = known.select("name").dropna().repartition(parts, "name").distinct()
-    pairs = _keyed(wanted, "typed").join(_keyed(choices, "name"), "key").select("typed", "name").distinct()
+    # Spark takes the keyed tables for as small as the names and would gather one of them on the driver.
+    pairs = _keyed(wanted, "typed").hint("merge").join(_keyed(choices, "name"), "key").select("typed", "name").distinct()
     near = pairs.withColumn("distance", F.levenshtein("typed", "name", EDITS).cast("long")).filter("distance >= 0")
     counts = near.groupBy("typed", "distance").agg(F.count(F.lit(1)).alias("choices"), F.min("name").alias("name"))
     best = counts.groupBy("typed").agg(F.min(F.struct("distance", "choices", "name")).alias("best"))

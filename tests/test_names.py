@@ -37,3 +37,9 @@ def test_links_equal_a_comparison_of_all_pairs(spark):
     tables = [spark.createDataFrame([(n,) for n in [*names, *names, None]], "name string") for names in (typed, known)]
     assert {tuple(r) for r in link_names(*tables).collect()} == expected
     assert len({e[1] for e in expected}) == 4
+
+
+def test_keys_are_not_gathered_on_the_driver(spark):
+    names = spark.createDataFrame([("anna",), ("ana",)], "name string")
+    plan = link_names(names, names)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=merge" in plan
