@@ -77,6 +77,37 @@ def test_splits_have_exact_sizes(spark):
     assert [r["is_test"] for r in ordered] == [False] * 8 + [True] * 3
 
 
+def test_splits_order_only_rows_at_the_cut(spark):
+    """Coarse keys decide for all other rows, nulls and repeated rows included."""
+    rows = [(None if i < 4 else i % 9, i) for i in range(50)] + [(3, 48)] * 5
+    df = spark.createDataFrame(rows, "year int, k int")
+    order = [F.col("year").asc_nulls_first(), F.col("k").asc()]
+    for share in (0.0, 0.05, 0.4, 1.0):
+        found = ordered_split(df, order, share, coarse=F.col("year")).collect()
+        trained = sorted(((r.year is not None, r.year or 0, r.k) for r in found if not r.is_test))
+        assert len(found) == 55 and trained == sorted((y is not None, y or 0, k) for y, k in rows)[: int(share * 55 + 1e-9)]
+
+
+def test_next_rows_need_no_further_shuffle(spark):
+    """Rows dealt by their entity when they are numbered stay there for later windows."""
+    from panelforge.operators.windows import number_within
+
+    df = spark.createDataFrame([(f"p{i % 5}", i % 3, float(i)) for i in range(40)], "Player string, Year long, PTS double")
+    numbered = number_within(df, ["Player", "Year"], [F.col("PTS").asc()], dealt_by="Player")
+    labelled = next_row_values(numbered, "Player", ["Year", "seq"], ["PTS"])
+    assert labelled._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_next_rows_and_windows_of_large_entities(spark):
+    rows = [("a", 2000 + i, 0, float(i)) for i in range(9)] + [(None, 2000 + i, 0, 5.0) for i in range(7)] + [("b", 2001, 0, None)]
+    df = spark.createDataFrame(rows, "Player string, Year long, seq long, PTS double")
+    steps = [lambda n: next_row_values(df, "Player", ["Year", "seq"], ["PTS"], hot_rows=n),
+             lambda n: history_windows(df, "Player", ["Year", "seq"], ["PTS"], "PTS", length=3, hot_rows=n)]
+    for step in steps:
+        one_task, many = ({tuple(map(str, r)) for r in step(n).collect()} for n in (100, 5))
+        assert one_task == many and len(many) > 5
+
+
 def test_label_codes_code_point_order(spark):
     df = spark.createDataFrame([("b",), ("b",), ("Z",), ("a",)], "Tm string")
     got = {r["Tm"]: r["code"] for r in label_codes(df, "Tm").collect()}
