@@ -11,6 +11,7 @@ from panelforge.operators.ordering import ordered_split, random_split, shift_row
 from panelforge.operators.relational import label_codes
 from panelforge.operators.windows import history_windows, latest_per_entity, next_row_values, value_at_period
 from panelforge.plans import forecast, profile
+from tests.conftest import as_multiset
 
 
 def test_height_repair(spark):
@@ -98,6 +99,18 @@ def test_next_rows_need_no_further_shuffle(spark):
     assert labelled._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+def test_panel_rows_are_dealt_by_player_once(spark, data_dir, monkeypatch):
+    from panelforge.plans import inputs, panel
+
+    folder = f"{data_dir}/sf0.001"
+    labelled = next_row_values(inputs.player_panel(spark, folder), "Player", ["Year", "seq"], ["PTS"])
+    assert "hashpartitioning(Player" not in labelled._jdf.queryExecution().executedPlan().toString()
+    # A player with too many rows for one task changes how the panel is built, not its rows.
+    monkeypatch.setattr(panel, "fits_tasks", lambda *_: False)
+    spread = next_row_values(inputs.player_panel(spark, folder), "Player", ["Year", "seq"], ["PTS"])
+    assert as_multiset(spread.collect()) == as_multiset(labelled.collect())
+
+
 def test_next_rows_and_windows_of_large_entities(spark):
     rows = [("a", 2000 + i, 0, float(i)) for i in range(9)] + [(None, 2000 + i, 0, 5.0) for i in range(7)] + [("b", 2001, 0, None)]
     df = spark.createDataFrame(rows, "Player string, Year long, seq long, PTS double")
