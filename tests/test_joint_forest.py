@@ -111,3 +111,15 @@ def test_predictions_repeat_and_stand_for_themselves(spark, table, tmp_path, mon
     actual = {r.k: r.y for r in table.collect()}
     assert np.corrcoef([actual[k] for k in actual], [drawn[k][0] for k in actual])[0, 1] > 0.9
     assert predict(spark, paths[0], table.limit(0)).count() == 0
+
+
+def test_rows_leave_a_task_once_for_all_its_trees(spark, table, tmp_path, monkeypatch):
+    path, found = str(tmp_path / "forest"), []
+    fit_forest(table, path, ["name", "k"], FEATURES, TARGETS, 30)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 12)  # fifty blocks
+    monkeypatch.setattr(joint_forest, "tree_sums", lambda *args, make=joint_forest.tree_sums: found.append(make(*args)) or found[-1])
+    try:
+        assert predict(spark, path, table.coalesce(1)).count() == 600
+        assert found[0].count() <= 600 * spark.read.parquet(f"{path}/trees").rdd.getNumPartitions()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
