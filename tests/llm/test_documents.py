@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from panelforge.llm.passage_attention import fit_quality, score_quality
 from panelforge.llm.private_data import find_private_data, mask_private_data
 from panelforge.llm.quality_rules import at_most, choose_cutoffs, fit_cutoffs, judge_documents, keep_good_documents
-from panelforge.llm.shingle_forest import drop_near_duplicates, near_duplicates, prefix_length
+from panelforge.llm.shingle_forest import drop_near_duplicates, least_linked, near_duplicates, prefix_length, similar_pairs
 from tests.llm.conftest import prose
 
 
@@ -131,6 +132,24 @@ def test_near_duplicates(spark, docs, empty):
     assert near_duplicates(empty).count() == drop_near_duplicates(empty).count() == 0
 
 
+def test_large_groups_are_compared_in_little_memory():
+    rng, n = np.random.default_rng(1), 3000
+    base = rng.integers(0, 1 << 60, 100)
+    sets = [np.unique(np.where(rng.random(100) < 0.05, rng.integers(0, 1 << 60, 100), base)) for _ in range(n)]
+    tracemalloc.start()
+    try:
+        found = similar_pairs(sets, 0.8)
+        classes = least_linked(found)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 14 * n * n
+    for a, b in rng.integers(0, n, (300, 2)):
+        both = len(np.intersect1d(sets[a], sets[b]))
+        assert found[a, b] == (a != b and both >= 0.8 * (len(sets[a]) + len(sets[b]) - both))
+        assert not found[a, b] or classes[a] == classes[b]
+
+
 def test_prefixes_shorten_until_the_recall():
     assert prefix_length(24, 8, 0.8, 0.999) == 6
     assert prefix_length(24, 8, 0.8, 0.9999999) < prefix_length(24, 8, 0.8, 0.99)
