@@ -111,6 +111,18 @@ def test_panel_rows_are_dealt_by_player_once(spark, data_dir, monkeypatch):
     assert as_multiset(spread.collect()) == as_multiset(labelled.collect())
 
 
+def test_larger_panels_get_more_buckets(spark, data_dir, monkeypatch):
+    from panelforge import session
+    from panelforge.plans import inputs
+
+    folder = f"{data_dir}/sf0.001"
+    few = inputs.player_panel(spark, folder)
+    monkeypatch.setattr(session, "BUCKET_ROWS", 100)
+    many = inputs.player_panel(spark, folder)
+    assert many.rdd.getNumPartitions() >= few.count() / 100 > few.rdd.getNumPartitions()
+    assert as_multiset(many.collect()) == as_multiset(few.collect())
+
+
 def test_next_rows_and_windows_of_large_entities(spark):
     rows = [("a", 2000 + i, 0, float(i)) for i in range(9)] + [(None, 2000 + i, 0, 5.0) for i in range(7)] + [("b", 2001, 0, None)]
     df = spark.createDataFrame(rows, "Player string, Year long, seq long, PTS double")
