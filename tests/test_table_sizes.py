@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from panelforge import presets
+from panelforge.jobs import models
 from panelforge.session import prepare
 
 
@@ -15,3 +17,13 @@ def test_tasks_read_small_parts_of_a_file(spark, tmp_path):
         assert prepare(spark).read.parquet(str(tmp_path / "t.parquet")).rdd.getNumPartitions() >= 3
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_compared_forecasts_store_no_rows_again(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    names = [*presets.FEATURES[1:], "PTS", "target_PTS"]
+    rows = [(f"p{k}", 2000 + k % 9, 0, k % 5 == 0, *map(float, rng.random(len(names)))) for k in range(200)]
+    split = spark.createDataFrame(rows, ["Player", "Year", "seq", "is_test", *names])
+    monkeypatch.setattr(models, "_split", lambda *_: split)
+    monkeypatch.setattr(models, "write_table", lambda *_: (_ for _ in ()).throw(AssertionError("stored again")))
+    assert {(r.model, r.n) for r in models.compare_models(spark, "").collect()} == {(m, 40) for m in models.COMPARED}
