@@ -93,6 +93,9 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], approx: bool = False, a
         if approx:
             stats.append(F.percentile_approx(x, list(QUARTILES), accuracy).alias("q"))
         aggs.append(F.struct(*stats).alias(f"__s{i}"))
+    if approx:
+        # One task merges all sketches, so their number must not grow with the table.
+        df = df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
     rows = df.agg(*aggs).select(F.inline(F.array(*[F.col(f"__s{i}") for i in range(len(cols))])))
     if not approx:
         rows = rows.join(quartiles(df, cols), "column_name", "left")

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from panelforge import presets
 from panelforge.jobs import models
+from panelforge.plans import profile
 from panelforge.session import prepare
 
 
@@ -19,6 +20,13 @@ def test_tasks_read_small_parts_of_a_file(spark, tmp_path):
         spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
+def test_number_of_sketches_does_not_grow_with_the_partitions(spark):
+    rows = spark.range(0, 1001, numPartitions=50).selectExpr("CAST(id AS DOUBLE) AS x")
+    found = profile.describe_numeric(rows, ["x"], approx=True)
+    assert "Coalesce" in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.select("count", "min", "q25", "q50", "q75", "max").collect()] == [(1001, 0, 250, 500, 750, 1000)]
+
+
 def test_compared_forecasts_store_no_rows_again(spark, monkeypatch):
     rng = np.random.default_rng(2)
     names = [*presets.FEATURES[1:], "PTS", "target_PTS"]
